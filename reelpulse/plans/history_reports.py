@@ -95,3 +95,129 @@ def run_approx_viewers_per_movie(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_heavy_hitter_movies(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     return sketches.heavy_hitter_movies(_events(spark, tables_dir), share)
+
+
+# Reference SQL (DuckDB, over the tables registered as views) stating what
+# each report returns; tests compare the jobs with it.
+
+def timed_events_sql(source: str, name: str = "timed_events") -> str:
+    """A CTE adding ``ts``, the parsed UTC instant as a naive UTC timestamp, to ``source``."""
+    return rf"""
+{name} AS (
+  SELECT * EXCLUDE (t, tail, frac, zone, base),
+         base + to_microseconds(CAST(rpad(substr(frac, 1, 6), 6, '0') AS BIGINT))
+              - to_minutes(CASE WHEN zone IN ('', 'Z') THEN 0
+                                ELSE (CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END)
+                                     * (CAST(substr(zone, 2, 2) AS INT) * 60 + CAST(substr(zone, 5, 2) AS INT))
+                           END) AS ts
+  FROM (
+    SELECT *, CASE WHEN regexp_matches(t, '^\d{{4}}-\d{{2}}-\d{{2}}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?$')
+                   THEN try_strptime(substr(t, 1, 10) || ' ' || substr(t, 12, 8), '%Y-%m-%d %H:%M:%S') END AS base,
+           regexp_extract(tail, '^\.(\d+)', 1) AS frac,
+           regexp_extract(tail, '(Z|[+-]\d{{2}}:\d{{2}})$', 1) AS zone
+    FROM (SELECT *, substr(t, 20) AS tail
+          FROM (SELECT *, trim(timestamp, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t
+                FROM {source}))
+  )
+)
+"""
+
+
+TIMED_EVENTS_SQL = timed_events_sql("view_events")
+
+USER_STATS_SQL = """
+SELECT user_id, count(*) AS total_events, count(movie_id) AS movies_watched, avg(duration) AS avg_duration
+FROM view_events GROUP BY user_id
+"""
+
+MOVIE_POPULARITY_SQL = """
+SELECT movie_id, count(*) AS view_count FROM view_events WHERE event_type = 'view' GROUP BY movie_id
+"""
+
+RATING_STATS_SQL = """
+SELECT movie_id, avg(rating) AS avg_rating, count(*) AS rating_count
+FROM view_events WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
+HOURLY_ACTIVITY_SQL = (
+    "WITH "
+    + TIMED_EVENTS_SQL
+    + """
+SELECT CAST(hour(ts) AS INT) AS hour, count(*) AS event_count FROM timed_events GROUP BY 1
+"""
+)
+
+EVENT_TIME_PARSE_SQL = (
+    "WITH "
+    + TIMED_EVENTS_SQL
+    + """
+SELECT event_id, user_id, movie_id, event_type, timestamp, duration, rating, ts, CAST(hour(ts) AS INT) AS hour
+FROM timed_events
+"""
+)
+
+EVENT_TOTAL_SQL = """
+SELECT count(*) AS total_events, count(*) = 0 AS is_empty FROM view_events
+"""
+
+OVERVIEW_TOTALS_SQL = """
+SELECT count(DISTINCT user_id) AS total_users,
+       count(DISTINCT CASE WHEN event_type = 'view' THEN movie_id END) AS total_movies
+FROM view_events
+"""
+
+TOP_USERS_SQL = USER_STATS_SQL + " ORDER BY total_events DESC, user_id ASC NULLS LAST LIMIT 20"
+
+TOP_MOVIES_SQL = MOVIE_POPULARITY_SQL + " ORDER BY view_count DESC, movie_id ASC NULLS LAST LIMIT 20"
+
+TOP_RATED_MOVIES_SQL = """
+SELECT movie_id, avg(rating) AS avg_rating, count(*) AS rating_count
+FROM view_events WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(*) > 10
+ORDER BY avg_rating DESC, movie_id ASC NULLS LAST LIMIT 20
+"""
+
+HOURLY_PROFILE_SQL = HOURLY_ACTIVITY_SQL + " ORDER BY hour ASC NULLS LAST"
+
+WINDOW_MOVIE_VIEWS_SQL = (
+    "WITH "
+    + TIMED_EVENTS_SQL
+    + """
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+       movie_id, count(*) AS view_count
+FROM timed_events WHERE event_type = 'view' AND ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
+
+WINDOW_USER_ACTIVITY_SQL = (
+    "WITH "
+    + TIMED_EVENTS_SQL
+    + """
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+       user_id, count(*) AS activity_count
+FROM timed_events WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
+
+WINDOW_EVENT_MIX_SQL = (
+    "WITH "
+    + TIMED_EVENTS_SQL
+    + """
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+       event_type, count(*) AS event_count
+FROM timed_events WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
+
+WINDOW_RATINGS_SQL = (
+    "WITH "
+    + TIMED_EVENTS_SQL
+    + """
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end,
+       movie_id, avg(rating) AS avg_rating, count(*) AS rating_count, CAST(sum(rating) AS BIGINT) AS rating_sum
+FROM timed_events WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
