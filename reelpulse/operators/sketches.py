@@ -1,10 +1,14 @@
 """Bounded-memory estimates: distinct counts and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ aggregate, whose buffer has a
-fixed size per group, so memory does not grow with the number of distinct
-values and hot groups pre-aggregate before the shuffle.  The relative
-standard deviation is set well below the allowed error so that the stated
-bound holds with a wide margin.
+Distinct counts use Spark's HLL sketch aggregate (Apache DataSketches).  A
+sketch is bounded in size, so memory does not grow with the number of
+distinct values, and hot groups merge partial sketches before the shuffle.
+Small groups are held as exact lists of hashed coupons, so titles with few
+viewers get their exact count; large groups switch to HLL registers with a
+relative standard error of about ``1.04 / sqrt(2 ** lg_k)``.  ``lg_k`` is
+chosen so that the allowed error is at least six standard errors.  Sketches
+are mergeable, so stored per-day sketches can be combined later with
+``hll_union_agg``.
 
 Heavy hitters use mergeable Misra-Gries summaries: each input partition is
 summarised into at most ``capacity`` counters by a small pandas step, the
@@ -25,23 +29,29 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions import is_view
 
-# Relative standard deviations: one fifth of the allowed relative error.
-OVERVIEW_RSD = 0.01
-PER_TITLE_RSD = 0.02
+# Sketch sizes (log2 of the register count): about 0.8% and 1.6% standard
+# error, for 5% and 10% allowed error.
+OVERVIEW_LG_K = 14
+PER_TITLE_LG_K = 12
 
 
-def approx_overview_totals(events: DataFrame, rsd: float = OVERVIEW_RSD) -> DataFrame:
+def distinct_estimate(col, lg_k: int):
+    """Estimated number of distinct non-null values of ``col`` (0 if none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_overview_totals(events: DataFrame, lg_k: int = OVERVIEW_LG_K) -> DataFrame:
     """Estimated distinct viewers and distinct viewed titles (0 when there are none)."""
     return events.agg(
-        F.approx_count_distinct("user_id", rsd).alias("est_users"),
-        F.approx_count_distinct(F.when(is_view(), F.col("movie_id")), rsd).alias("est_movies"),
+        distinct_estimate(F.col("user_id"), lg_k).alias("est_users"),
+        distinct_estimate(F.when(is_view(), F.col("movie_id")), lg_k).alias("est_movies"),
     )
 
 
-def approx_viewers_per_movie(events: DataFrame, rsd: float = PER_TITLE_RSD) -> DataFrame:
+def approx_viewers_per_movie(events: DataFrame, lg_k: int = PER_TITLE_LG_K) -> DataFrame:
     """Estimated distinct viewers per viewed title; the set of titles is exact."""
     views = events.where(is_view() & F.col("movie_id").isNotNull() & F.col("user_id").isNotNull())
-    return views.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("est_viewers"))
+    return views.groupBy("movie_id").agg(distinct_estimate(F.col("user_id"), lg_k).alias("est_viewers"))
 
 
 def _summarise(capacity: int):
