@@ -130,3 +130,15 @@ def run_adhoc_serving_sql(
     return spark.sql(sql, args=args if args is not None else {"k": 20})
 
 
+
+
+# Reference SQL (DuckDB, over the tables registered as views) stating what
+# the jobs return; tests compare the jobs with it.
+
+# Landing then scanning gives back every typed event unchanged.
+HISTORY_LANDING_SQL = "SELECT * FROM view_events"
+
+# The overwritten table holds the popularity view.
+SERVING_OVERWRITE_SQL = """
+SELECT movie_id, count(*) AS view_count FROM view_events WHERE event_type = 'view' GROUP BY movie_id
+"""
