@@ -35,25 +35,40 @@ def _part(text: Column, pos: int, length: int) -> Column:
 
 
 def parse_event_time(timestamp: Column | str) -> Column:
-    """The instant an event-time text denotes, as a ``TIMESTAMP``; null if invalid."""
+    """The instant an event-time text denotes, as a ``TIMESTAMP``; null if invalid.
+
+    One regular-expression match validates the shape.  The wall-clock part
+    is built with ``try_make_timestamp`` in UTC (null for dates that do not
+    exist), then the fraction and the zone offset are applied as integer
+    microseconds, so no per-row zone lookup or format parser runs.  Every
+    step is null-safe and never throws, so it is evaluated unconditionally.
+    """
     raw = F.col(timestamp) if isinstance(timestamp, str) else timestamp
     text = F.btrim(raw, F.lit(_WHITE_SPACE))
+    # Everything after the seconds: an optional '.digits', then '', 'Z' or '+HH:MM'.
     tail = F.substring(text, 20, 64)
-    fraction = F.regexp_extract(tail, r"^\.(\d+)", 1)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}:\d{2})$", 1)
-    zone_id = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), micros).try_cast("decimal(8,6)")
-    instant = F.try_make_timestamp(
+    tail_len = F.length(tail)
+    zone_len = F.when(tail.endswith("Z"), 1).when(F.substr(tail, F.lit(-6), F.lit(1)).isin("+", "-"), 6).otherwise(0)
+    # Without a fraction the length below is not positive and the substring is empty.
+    fraction = F.substr(tail, F.lit(2), tail_len - 1 - zone_len)
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("bigint")
+    offset_hours = F.substr(tail, tail_len - 4, F.lit(2)).try_cast("int")
+    offset_minutes = F.substr(tail, tail_len - 1, F.lit(2)).try_cast("int")
+    sign = F.when(F.substr(tail, tail_len - 5, F.lit(1)) == "-", -1).otherwise(1)
+    offset = F.when(zone_len == 6, sign * (offset_hours * 60 + offset_minutes)).otherwise(0)
+    wall_clock = F.try_make_timestamp(
         _part(text, 1, 4),
         _part(text, 6, 2),
         _part(text, 9, 2),
         _part(text, 12, 2),
         _part(text, 15, 2),
-        seconds,
-        zone_id,
+        _part(text, 18, 2).cast("decimal(8,6)"),
+        F.lit("UTC"),
     )
-    return F.when(text.rlike(EVENT_TIME_PATTERN), instant)
+    # Null unless the whole text has the accepted shape.  Kept outside any
+    # conditional so Spark evaluates the shared sub-expressions once per row.
+    shape_ok = F.when(text.rlike(EVENT_TIME_PATTERN), F.lit(0).cast("bigint"))
+    return F.timestamp_micros(F.unix_micros(wall_clock) + micros - offset.cast("bigint") * 60_000_000 + shape_ok)
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import is_view, parse_event_time, utc_hour
+from reelpulse.operators.computed import with_computed
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
-    """Add ``ts`` (the parsed instant) and ``hour`` (its UTC hour) to events."""
-    ts = parse_event_time(F.col("timestamp"))
-    return events.withColumn("ts", ts).withColumn("hour", utc_hour(F.col("ts")))
+    """Add ``ts`` (the parsed instant, computed once per row) and ``hour`` (its UTC hour)."""
+    timed = with_computed(events, ts=parse_event_time(F.col("timestamp")))
+    return timed.withColumn("hour", utc_hour(F.col("ts")))
 
 
 def user_stats(events: DataFrame) -> DataFrame:

@@ -74,6 +74,7 @@ def update_log(spark: SparkSession, topic: Topic, table: str = "stream_movie_vie
 def newest_event_time(spark: SparkSession, topic: Topic):
     """Scalar subquery: the newest parsed payload time in the retained topic."""
     timed = decode_messages(read_topic(spark, topic)).select(parse_event_time(F.col("timestamp")).alias("ts"))
+    # ts is referenced once here, so no extra evaluation barrier is needed.
     return timed.agg(F.max("ts")).scalar()
 
 

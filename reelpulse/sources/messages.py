@@ -15,24 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions import decode_event_json, encode_event_json, message_key
+from reelpulse.operators.computed import expand_struct
 from reelpulse.schema import EVENT_FIELDS, MESSAGE_SCHEMA
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message: partition, offset, the seven event fields and broker time.
 
-    Broken payloads give a row whose event fields are all null.  Works on
-    batch and streaming input alike.
+    Broken payloads give a row whose event fields are all null.  Each payload
+    is parsed once, however many fields later steps read.  Works on batch and
+    streaming input alike.
     """
-    decoded = messages.select(
-        F.col("partition"),
-        F.col("offset"),
-        decode_event_json(F.col("value")).alias("event"),
-        F.col("timestamp").alias("broker_timestamp"),
-    )
-    return decoded.select(
-        "partition", "offset", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS], "broker_timestamp"
-    )
+    stamped = messages.select("partition", "offset", "value", F.col("timestamp").alias("broker_timestamp"))
+    decoded = expand_struct(stamped, ["partition", "offset", "broker_timestamp"], decode_event_json(F.col("value")))
+    return decoded.select("partition", "offset", *EVENT_FIELDS, "broker_timestamp")
 
 
 def encode_messages(events: DataFrame) -> DataFrame:

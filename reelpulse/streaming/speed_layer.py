@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions import parse_event_time
 from reelpulse.operators import versions, windows
+from reelpulse.operators.computed import with_computed
 from reelpulse.sources.messages import Topic, decode_messages, read_topic_stream
 from reelpulse.sources.serving import ServingStore
 
@@ -57,7 +58,7 @@ SPEED_VIEWS = {
 
 def timed_events(messages: DataFrame) -> DataFrame:
     """Decoded messages with ``ts``, the parsed payload time (never the broker time)."""
-    return decode_messages(messages).withColumn("ts", parse_event_time(F.col("timestamp")))
+    return with_computed(decode_messages(messages), ts=parse_event_time(F.col("timestamp")))
 
 
 def speed_view(events: DataFrame, table: str, lateness: str | None = None, processing_time: bool = False) -> DataFrame:
