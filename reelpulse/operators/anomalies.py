@@ -16,8 +16,9 @@ bounded by the time range times the number of keys, not by event volume.
 
 A bucket is flagged when ``|count - mean| / sqrt(variance + 1)`` reaches
 ``threshold``; the ``+ 1`` keeps sparse series (mostly zeros) from turning
-single events into anomalies.  Buckets without enough history (the first
-``span`` buckets of the observed range) are not judged.
+single events into anomalies.  Only buckets inside the observed range
+with a full history are judged (not the first ``span`` buckets, nor any
+bucket after the last observed one).
 """
 
 from __future__ import annotations
@@ -41,11 +42,14 @@ def _bucketed(timed: DataFrame, seconds: int, key: str | None) -> DataFrame:
 def _scored(counts: DataFrame, key: str | None, span: int, threshold: float, seconds: int) -> DataFrame:
     keys = [key] if key else []
     first = counts.agg(F.min("bucket")).scalar()
+    last = counts.agg(F.max("bucket")).scalar()
     shifted = counts.select(
         *keys, F.col("n"), F.explode(F.sequence(F.col("bucket") + 1, F.col("bucket") + span)).alias("bucket")
     )
     baseline = shifted.groupBy("bucket", *keys).agg(F.sum("n").alias("s"), F.sum(F.col("n") * F.col("n")).alias("ss"))
-    judged = baseline.join(counts, ["bucket", *keys], "full_outer").where(F.col("bucket") >= first + span)
+    judged = baseline.join(counts, ["bucket", *keys], "full_outer").where(
+        (F.col("bucket") >= first + span) & (F.col("bucket") <= last)
+    )
     n = F.coalesce(F.col("n"), F.lit(0))
     mean = F.coalesce(F.col("s"), F.lit(0)) / span
     variance = F.greatest(F.coalesce(F.col("ss"), F.lit(0)) / span - mean * mean, F.lit(0.0))
