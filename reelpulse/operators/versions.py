@@ -5,7 +5,11 @@ running total of each group it changed, stamped with its batch id.  Summing
 the log overcounts; the current value of a group is its row with the
 highest batch id.  ``max_by`` does this as one hash aggregation with
 map-side partial aggregation, so a group updated many times, or one hot
-group, never has to be gathered in one task, and no sort is needed.
+group, never has to be gathered in one task, and no sort is needed.  Each
+fixed-width measure gets its own ``max_by`` so the aggregation buffer stays
+fixed-width (a struct buffer would make Spark sort the whole log instead);
+the log holds one distinct row per group and version, so the picked values
+all come from that row.
 """
 
 from __future__ import annotations
@@ -14,9 +18,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WINDOW_KEYS = ("window_start", "movie_id")
 
+# Types whose aggregation buffers Spark can keep in a hash map.
+_FIXED_WIDTH = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.TimestampType, T.DateType, T.BooleanType)
+
 
 def latest_versions(log: DataFrame, keys: Sequence[str] = WINDOW_KEYS, version: str = "batch_id") -> DataFrame:
     """One row per group: the logged row with the highest ``version``.
@@ -24,8 +32,14 @@ def latest_versions(log: DataFrame, keys: Sequence[str] = WINDOW_KEYS, version:
     A null key value is a group of its own.  Exact copies of a row (replayed
     batches) collapse into one.  Columns keep the log's order.
     """
-    measures = [c for c in log.columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*measures), F.col(version)).alias("_latest"))
+    measures = [f for f in log.schema.fields if f.name not in keys]
+    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in measures):
+        picks = [
+            (F.max(version) if f.name == version else F.max_by(f.name, version)).alias(f.name) for f in measures
+        ]
+        return log.groupBy(*keys).agg(*picks).select(*log.columns)
+    names = [f.name for f in measures]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*names), F.col(version)).alias("_latest"))
     return latest.select(*[F.col(k) for k in keys], "_latest.*").select(*log.columns)
 
 
