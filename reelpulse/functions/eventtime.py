@@ -81,3 +81,18 @@ def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_seconds(col) / _SECONDS_PER_DAY).cast("int"))
+
+
+# Wire format of event times: ISO-8601 local time with microseconds, no zone.
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def format_event_time(ts: Column | str) -> Column:
+    """ISO-8601 text of an instant in UTC with all six fraction digits.
+
+    The text is formatted in the session time zone, which jobs pin to UTC
+    (see ``reelpulse.session.use_utc``); ``parse_event_time`` reads it back
+    exactly.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(col, EVENT_TIME_FORMAT)
