@@ -132,7 +132,7 @@ def run_adhoc_serving_sql(
 
 
 
-# Reference SQL (DuckDB, over the tables registered as views) stating what
+# Expected-result SQL (DuckDB, over the tables registered as views) stating what
 # the jobs return; tests compare the jobs with it.
 
 # Landing then scanning gives back every typed event unchanged.

@@ -97,7 +97,7 @@ def run_heavy_hitter_movies(spark: SparkSession, tables_dir: str, share: float =
     return sketches.heavy_hitter_movies(_events(spark, tables_dir), share)
 
 
-# Reference SQL (DuckDB, over the tables registered as views) stating what
+# Expected-result SQL (DuckDB, over the tables registered as views) stating what
 # each report returns; tests compare the jobs with it.
 
 def timed_events_sql(source: str, name: str = "timed_events") -> str:

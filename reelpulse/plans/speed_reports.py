@@ -83,7 +83,7 @@ def run_merged_ratings(spark: SparkSession, tables_dir: str, cutoff=merge.DEFAUL
     return merge.merged_ratings(events, current, cutoff)
 
 
-# Reference SQL (DuckDB, over the tables registered as views) stating what
+# Expected-result SQL (DuckDB, over the tables registered as views) stating what
 # each report returns; tests compare the jobs with it.  Timestamps are
 # returned as naive UTC values.
 
