@@ -68,6 +68,27 @@ def speed_view(events: DataFrame, table: str, lateness: str | None = None, proce
     return view.build(events, view.size, lateness=lateness, time_col=clock)
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
+def _start_with_state_partitions(spark: SparkSession, partitions: int, start: Callable[[], StreamingQuery]):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A stateful query takes its partition count from the session when its
+    checkpoint is created and keeps it for life, so the setting is applied
+    only while the query starts; restarts read it from the checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_speed_view(
     events: DataFrame,
     table: str,
@@ -76,20 +97,27 @@ def start_speed_view(
     trigger: dict | None = None,
     lateness: str | None = None,
     processing_time: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming query maintaining ``table``; its checkpoint is ``checkpoint_root/table``."""
+    """Start the streaming query maintaining ``table``; its checkpoint is ``checkpoint_root/table``.
+
+    ``state_partitions`` (default: the cluster's parallelism) fixes how the
+    window state is partitioned for the life of the checkpoint.
+    """
     aggregated = speed_view(events, table, lateness, processing_time)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         store.append_batch(table, batch, batch_id)
 
-    return (
+    writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(append)
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{table}")
         .trigger(**(trigger or LIVE_TRIGGER))
-        .start()
     )
+    spark = events.sparkSession
+    partitions = state_partitions or default_state_partitions(spark)
+    return _start_with_state_partitions(spark, partitions, writer.start)
 
 
 def start_speed_layer(
@@ -101,13 +129,15 @@ def start_speed_layer(
     trigger: dict | None = None,
     lateness: str | None = None,
     processing_time: bool = False,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the speed views over one decoded topic stream, together."""
     tables = list(tables)
     store.declare(tables)
     events = timed_events(read_topic_stream(spark, topic))
     return [
-        start_speed_view(events, t, store, checkpoint_root, trigger, lateness, processing_time) for t in tables
+        start_speed_view(events, t, store, checkpoint_root, trigger, lateness, processing_time, state_partitions)
+        for t in tables
     ]
 
 
@@ -137,10 +167,11 @@ def run_until_caught_up(
     tables: Iterable[str] = tuple(SPEED_VIEWS),
     lateness: str | None = None,
     processing_time: bool = False,
+    state_partitions: int | None = None,
 ) -> None:
     """Consume everything currently in the topic with all views, then stop."""
     queries = start_speed_layer(
-        spark, topic, store, checkpoint_root, tables, BOUNDED_TRIGGER, lateness, processing_time
+        spark, topic, store, checkpoint_root, tables, BOUNDED_TRIGGER, lateness, processing_time, state_partitions
     )
     await_all(queries)
 
