@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from reelpulse.operators import batch_views
-from reelpulse.plans.batch_refresh import all_batch_views, refresh_batch_views, split_views, table_summary
+from reelpulse.plans.batch_refresh import refresh_batch_views, table_summary, write_batch_views
 
 from reelpulse.session import scratch_path, use_utc
 from reelpulse.sources import history
@@ -106,10 +106,7 @@ SPEED_LOGS = {"stream_movie_views": "view_count_log", "stream_ratings": "rating_
 
 def serving_store_from_tables(spark: SparkSession, tables_dir: str, store: ServingStore) -> ServingStore:
     """Fill a store's batch tables with views of the typed history."""
-    store.declare(BATCH_TABLES)
-    combined = all_batch_views(read_table(spark, tables_dir, EVENTS))
-    for name, rows in split_views(combined).items():
-        store.overwrite(name, rows)
+    write_batch_views(spark, read_table(spark, tables_dir, EVENTS), store)
     return store
 
 
