@@ -14,9 +14,16 @@ from reelpulse.functions import is_view, parse_event_time, utc_hour
 from reelpulse.operators.computed import with_computed
 
 
-def with_event_time(events: DataFrame) -> DataFrame:
-    """Add ``ts`` (the parsed instant, computed once per row) and ``hour`` (its UTC hour)."""
-    timed = with_computed(events, ts=parse_event_time(F.col("timestamp")))
+def with_event_time(events: DataFrame, filtered_later: bool = True) -> DataFrame:
+    """Add ``ts`` (the parsed instant) and ``hour`` (its UTC hour).
+
+    When filters or windows on ``ts`` follow (the default), ``ts`` is
+    produced once per row through ``with_computed``, since Catalyst would
+    otherwise repeat the parse in each of them.  A plain projection
+    (``filtered_later=False``) is cheaper when the columns are only output.
+    """
+    ts = parse_event_time(F.col("timestamp"))
+    timed = with_computed(events, ts=ts) if filtered_later else events.withColumn("ts", ts)
     return timed.withColumn("hour", utc_hour(F.col("ts")))
 
 

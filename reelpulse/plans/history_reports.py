@@ -17,7 +17,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event with its parsed UTC instant ``ts`` and UTC ``hour``."""
-    return batch_views.with_event_time(_events(spark, tables_dir))
+    return batch_views.with_event_time(_events(spark, tables_dir), filtered_later=False)
 
 
 def run_user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
