@@ -119,3 +119,15 @@ def test_published_messages_decode_to_their_events(spark, odd_dir):
     decoded = decode_messages(stamped).select(*EVENT_FIELDS)
     assert as_multiset(decoded.collect()) == as_multiset(events.select(*EVENT_FIELDS).collect())
     assert messages.where(F.col("key").isNull()).count() == events.where(F.col("user_id").isNull()).count()
+
+
+def test_processing_time_views_count_every_message(spark, sf_tiny):
+    path = scratch_path(spark, "topic")
+    write_chunks(spark, sf_tiny, path, range(CHUNKS))
+    summary = stream_jobs.run_speed_layer(spark, Topic(path=path, files_per_trigger=1), processing_time=True)
+    totals = {r.table_name: r.total for r in summary.collect()}
+    decoded = decode_messages(read_table(spark, sf_tiny, "event_messages"))
+    assert totals["stream_user_activity"] == decoded.count()
+    assert totals["stream_event_distribution"] == decoded.count()
+    assert totals["stream_movie_views"] == decoded.where(F.col("event_type") == "view").count()
+    assert totals["stream_ratings"] == decoded.where(F.col("rating").isNotNull()).count()
