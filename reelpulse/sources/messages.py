@@ -55,6 +55,31 @@ class Topic:
     options: dict[str, str] = field(default_factory=dict)
 
 
+def kafka_source_options(topic: Topic, bounded: bool = False) -> dict[str, str]:
+    """Options of Spark's Kafka source for ``topic``.
+
+    Reading starts from the earliest retained offset when no checkpoint
+    exists; a streaming checkpoint's stored offsets take precedence after
+    that.  Lost data fails the query rather than being skipped silently.
+    """
+    options = {
+        "kafka.bootstrap.servers": topic.bootstrap_servers or "",
+        "subscribe": topic.name,
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+    }
+    if bounded:
+        options["endingOffsets"] = "latest"
+        del options["failOnDataLoss"]
+    options.update(topic.options)
+    return options
+
+
+def kafka_sink_options(topic: Topic) -> dict[str, str]:
+    """Options of Spark's Kafka sink for ``topic``."""
+    return {"kafka.bootstrap.servers": topic.bootstrap_servers or "", "topic": topic.name, **topic.options}
+
+
 def read_topic_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     """The topic as an unbounded stream.
 
@@ -62,14 +87,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     streaming checkpoint's stored offsets decide where to resume.
     """
     if topic.bootstrap_servers:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "true")
-        )
-        return reader.options(**topic.options).load()
+        return spark.readStream.format("kafka").options(**kafka_source_options(topic)).load()
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**topic.options)
     if topic.files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(topic.files_per_trigger))
@@ -79,28 +97,14 @@ def read_topic_stream(spark: SparkSession, topic: Topic) -> DataFrame:
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """The retained topic as a bounded DataFrame."""
     if topic.bootstrap_servers:
-        reader = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-        )
-        return reader.options(**topic.options).load()
+        return spark.read.format("kafka").options(**kafka_source_options(topic, bounded=True)).load()
     return spark.read.schema(MESSAGE_SCHEMA).options(**topic.options).parquet(topic.path)
 
 
 def publish(messages: DataFrame, topic: Topic) -> None:
     """Write ``key``/``value`` messages to the topic (Kafka, or a Parquet topic folder)."""
     if topic.bootstrap_servers:
-        (
-            messages.select("key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-            .option("topic", topic.name)
-            .options(**topic.options)
-            .save()
-        )
+        messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(topic)).save()
         return
     # Keyed partitioning as a broker's default partitioner does it; offsets
     # count from 0 within each partition written by this call.

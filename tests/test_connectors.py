@@ -75,3 +75,24 @@ def test_jdbc_store_truncates_instead_of_dropping(spark):
     got = store.read("batch_popular_movies")
     assert [tuple(r) for r in got.collect()] == [(4, 9)]
     assert got.schema == table_schema("batch_popular_movies")
+
+
+def test_kafka_options_resume_from_checkpoints_and_pass_security_through():
+    from reelpulse.sources.messages import Topic, kafka_sink_options, kafka_source_options
+
+    # Made-up broker address and credentials for the test.
+    topic = Topic(
+        name="playback-events",
+        bootstrap_servers="broker-1:9092,broker-2:9092",
+        options={"kafka.security.protocol": "SASL_SSL", "maxOffsetsPerTrigger": "100000"},
+    )
+    streaming = kafka_source_options(topic)
+    assert streaming["subscribe"] == "playback-events"
+    assert streaming["startingOffsets"] == "earliest"
+    assert streaming["failOnDataLoss"] == "true"
+    assert streaming["maxOffsetsPerTrigger"] == "100000"
+    assert "endingOffsets" not in streaming
+    assert kafka_source_options(topic, bounded=True)["endingOffsets"] == "latest"
+    sink = kafka_sink_options(topic)
+    assert sink["topic"] == "playback-events"
+    assert sink["kafka.security.protocol"] == "SASL_SSL"
