@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from reelpulse.operators import windows
 from reelpulse.plans import batch_refresh, history_reports, live_reports, speed_reports
 from reelpulse.sources.tables import read_table
 
@@ -65,7 +66,7 @@ def test_refresh_computes_all_views_in_one_scan(spark, sf_tiny):
 
 
 def test_each_payload_is_parsed_once(spark, sf_tiny):
-    plan = plan_of(live_reports.run_trailing_event_mix(spark, sf_tiny))
+    plan = plan_of(windows.event_mix(live_reports.timed_messages(spark, sf_tiny)))
     nodes_with_json = [line for line in plan.splitlines() if "from_json" in line]
     assert nodes_with_json
     assert all("Generate inline" in line for line in nodes_with_json)
