@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import is_view
+from reelpulse.session import checkpoint_root
 
 # Sketch sizes (log2 of the register count): about 0.8% and 1.6% standard
 # error, for 5% and 10% allowed error.
@@ -55,17 +56,25 @@ def approx_viewers_per_movie(events: DataFrame, lg_k: int = PER_TITLE_LG_K) -> D
 
 
 def _summarise(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches of one key column."""
+    """Per-partition Misra-Gries summary over Arrow batches of one key column.
+
+    Besides at most ``capacity`` counters, the summary holds one row with a
+    null key carrying the partition's number of rows, so the total needs no
+    second pass over the data.
+    """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch["key"].value_counts()
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
                 floor = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters[counters > floor] - floor
-        yield pd.DataFrame({"key": counters.index.astype("int64"), "count": counters.values.astype("int64")})
+        keys = pd.array(list(counters.index.astype("int64")) + [None], dtype="Int64")
+        yield pd.DataFrame({"key": keys, "count": list(counters.values.astype("int64")) + [rows]})
 
     return summarise
 
@@ -79,13 +88,19 @@ def heavy_hitters(keys: DataFrame, share: float = 0.01, error: float = 0.005) ->
     true count.  Memory per task is bounded by the summary capacity.
     """
     capacity = math.ceil(1.0 / error) - 1
-    summaries = keys.select(F.col("key").cast("bigint").alias("key")).mapInPandas(
-        _summarise(capacity), "key bigint, count bigint"
+    checkpoint_root(keys.sparkSession)
+    # The summaries are small (at most capacity + 1 rows per partition) and
+    # are read three times below, so they are checkpointed: one pass over
+    # the data in all.
+    summaries = (
+        keys.select(F.col("key").cast("bigint").alias("key"))
+        .mapInPandas(_summarise(capacity), "key bigint, count bigint")
+        .checkpoint()
     )
-    sums = summaries.groupBy("key").agg(F.sum("count").alias("count"))
+    total = summaries.where(F.col("key").isNull()).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+    sums = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("count"))
     top = sums.orderBy(F.desc("count")).limit(capacity + 1)
     floor = top.agg(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0))).scalar()
-    total = keys.agg(F.count(F.lit(1))).scalar()
     estimates = sums.select("key", (F.col("count") - floor).alias("est"))
     return estimates.where(F.col("est") >= F.lit(share - error) * total)
 
