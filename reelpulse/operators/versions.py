@@ -23,7 +23,16 @@ from pyspark.sql import types as T
 WINDOW_KEYS = ("window_start", "movie_id")
 
 # Types whose aggregation buffers Spark can keep in a hash map.
-_FIXED_WIDTH = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.TimestampType, T.DateType, T.BooleanType)
+_FIXED_WIDTH = (
+    T.BooleanType,
+    T.ShortType,
+    T.IntegerType,
+    T.LongType,
+    T.FloatType,
+    T.DoubleType,
+    T.DateType,
+    T.TimestampType,
+)
 
 
 def latest_versions(log: DataFrame, keys: Sequence[str] = WINDOW_KEYS, version: str = "batch_id") -> DataFrame:

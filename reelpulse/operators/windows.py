@@ -5,7 +5,8 @@ must carry a ``ts`` instant (see ``with_event_time``); rows without one are
 left out.  ``F.window`` on a tumbling size is a projection, so the views are
 one hash aggregation keyed by (window, dimension).  On a stream the same
 definitions become stateful aggregations; ``lateness`` adds a watermark that
-bounds the state.
+bounds the state.  ``time_col`` replaces the event time by another clock
+(the micro-batch time, for processing-time windows); every row then counts.
 """
 
 from __future__ import annotations
@@ -46,14 +47,18 @@ def flatten_window(df: DataFrame) -> DataFrame:
     )
 
 
-def movie_views(events: DataFrame, size: str = MINUTE, lateness: str | None = None, time_col: Column | None = None) -> DataFrame:
+def movie_views(
+    events: DataFrame, size: str = MINUTE, lateness: str | None = None, time_col: Column | None = None
+) -> DataFrame:
     """View events per title per window."""
     timed = _timed(events, lateness, time_col).where(is_view())
     counts = _windowed(timed, size, "movie_id", [F.count(F.lit(1)).alias("view_count")], time_col)
     return flatten_window(counts)
 
 
-def user_activity(events: DataFrame, size: str = MINUTE, lateness: str | None = None, time_col: Column | None = None) -> DataFrame:
+def user_activity(
+    events: DataFrame, size: str = MINUTE, lateness: str | None = None, time_col: Column | None = None
+) -> DataFrame:
     """Events of every type per viewer per window."""
     counts = _windowed(
         _timed(events, lateness, time_col), size, "user_id", [F.count(F.lit(1)).alias("activity_count")], time_col
@@ -61,7 +66,9 @@ def user_activity(events: DataFrame, size: str = MINUTE, lateness: str | None =
     return flatten_window(counts)
 
 
-def event_mix(events: DataFrame, size: str = MINUTE, lateness: str | None = None, time_col: Column | None = None) -> DataFrame:
+def event_mix(
+    events: DataFrame, size: str = MINUTE, lateness: str | None = None, time_col: Column | None = None
+) -> DataFrame:
     """Events per event type (taken as given) per window."""
     counts = _windowed(
         _timed(events, lateness, time_col), size, "event_type", [F.count(F.lit(1)).alias("event_count")], time_col
@@ -69,7 +76,9 @@ def event_mix(events: DataFrame, size: str = MINUTE, lateness: str | None = None
     return flatten_window(counts)
 
 
-def ratings(events: DataFrame, size: str = FIVE_MINUTES, lateness: str | None = None, time_col: Column | None = None) -> DataFrame:
+def ratings(
+    events: DataFrame, size: str = FIVE_MINUTES, lateness: str | None = None, time_col: Column | None = None
+) -> DataFrame:
     """Mean, count and sum of ratings per title per window, on any event type."""
     rated = _timed(events, lateness, time_col).where(F.col("rating").isNotNull())
     measures = [
