@@ -101,7 +101,11 @@ def run_heavy_hitter_movies(spark: SparkSession, tables_dir: str, share: float =
 # each report returns; tests compare the jobs with it.
 
 def timed_events_sql(source: str, name: str = "timed_events") -> str:
-    """A CTE adding ``ts``, the parsed UTC instant as a naive UTC timestamp, to ``source``."""
+    """A CTE adding ``ts``, the parsed instant as a naive UTC timestamp, to ``source``.
+
+    Statements return instants as ``TIMESTAMPTZ`` (``timezone('UTC', ts)``),
+    the type of Spark's ``TIMESTAMP``.
+    """
     return rf"""
 {name} AS (
   SELECT * EXCLUDE (t, tail, frac, zone, base),
@@ -151,7 +155,8 @@ EVENT_TIME_PARSE_SQL = (
     "WITH "
     + TIMED_EVENTS_SQL
     + """
-SELECT event_id, user_id, movie_id, event_type, timestamp, duration, rating, ts, CAST(hour(ts) AS INT) AS hour
+SELECT event_id, user_id, movie_id, event_type, timestamp, duration, rating, timezone('UTC', ts) AS ts,
+       CAST(hour(ts) AS INT) AS hour
 FROM timed_events
 """
 )
@@ -182,8 +187,8 @@ WINDOW_MOVIE_VIEWS_SQL = (
     "WITH "
     + TIMED_EVENTS_SQL
     + """
-SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
-       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 MINUTE, ts)) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE) AS window_end,
        movie_id, count(*) AS view_count
 FROM timed_events WHERE event_type = 'view' AND ts IS NOT NULL GROUP BY 1, 2, 3
 """
@@ -193,8 +198,8 @@ WINDOW_USER_ACTIVITY_SQL = (
     "WITH "
     + TIMED_EVENTS_SQL
     + """
-SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
-       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 MINUTE, ts)) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE) AS window_end,
        user_id, count(*) AS activity_count
 FROM timed_events WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
@@ -204,8 +209,8 @@ WINDOW_EVENT_MIX_SQL = (
     "WITH "
     + TIMED_EVENTS_SQL
     + """
-SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
-       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 MINUTE, ts)) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE) AS window_end,
        event_type, count(*) AS event_count
 FROM timed_events WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
@@ -215,8 +220,8 @@ WINDOW_RATINGS_SQL = (
     "WITH "
     + TIMED_EVENTS_SQL
     + """
-SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
-       time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end,
+SELECT timezone('UTC', time_bucket(INTERVAL 5 MINUTE, ts)) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE) AS window_end,
        movie_id, avg(rating) AS avg_rating, count(*) AS rating_count, CAST(sum(rating) AS BIGINT) AS rating_sum
 FROM timed_events WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3
 """

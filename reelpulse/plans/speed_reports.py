@@ -85,13 +85,13 @@ def run_merged_ratings(spark: SparkSession, tables_dir: str, cutoff=merge.DEFAUL
 
 # Expected-result SQL (DuckDB, over the tables registered as views) stating what
 # each report returns; tests compare the jobs with it.  Timestamps are
-# returned as naive UTC values.
+# returned as TIMESTAMPTZ, the type of Spark's TIMESTAMP.
 
 
 def latest_log_sql(log: str, measures: str) -> str:
     """The current row of each (window, title) group of an update log."""
     return f"""
-SELECT timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end, movie_id, {measures}
+SELECT window_start, window_end, movie_id, {measures}
 FROM (SELECT *, row_number() OVER (PARTITION BY window_start, movie_id ORDER BY batch_id DESC) AS version_rank
       FROM {log})
 WHERE version_rank = 1
@@ -104,7 +104,7 @@ LATEST_RATING_VERSIONS_SQL = latest_log_sql("rating_log", "avg_rating, rating_co
 
 TRAILING_MOVIE_VIEWS_SQL = f"""
 WITH current_views AS ({LATEST_VERSIONS_SQL}),
-     bound AS (SELECT timezone('UTC', max(window_end)) - INTERVAL 1 HOUR AS t FROM view_count_log)
+     bound AS (SELECT max(window_end) - INTERVAL 1 HOUR AS t FROM view_count_log)
 SELECT movie_id, CAST(sum(view_count) AS BIGINT) AS total_views
 FROM current_views, bound WHERE window_start > bound.t GROUP BY movie_id
 """
@@ -113,7 +113,7 @@ TRENDING_MOVIES_SQL = TRAILING_MOVIE_VIEWS_SQL + " ORDER BY total_views DESC, mo
 
 RECENT_RATINGS_SQL = f"""
 WITH current_ratings AS ({LATEST_RATING_VERSIONS_SQL}),
-     bound AS (SELECT timezone('UTC', max(window_end)) - INTERVAL 1 HOUR AS t FROM rating_log)
+     bound AS (SELECT max(window_end) - INTERVAL 1 HOUR AS t FROM rating_log)
 SELECT movie_id, avg_rating, rating_count
 FROM current_ratings, bound WHERE window_start > bound.t
 ORDER BY window_start DESC, movie_id ASC NULLS LAST LIMIT 20
@@ -127,7 +127,7 @@ WITH {timed_events_sql("view_events")},
        WHERE event_type = 'view' AND ts < TIMESTAMP '2026-03-23 00:00:00' GROUP BY movie_id
        UNION ALL
        SELECT movie_id, sum(view_count) FROM current_views
-       WHERE window_start >= TIMESTAMP '2026-03-23 00:00:00' GROUP BY movie_id)
+       WHERE window_start >= TIMESTAMPTZ '2026-03-23 00:00:00+00' GROUP BY movie_id)
 SELECT movie_id, CAST(sum(view_count) AS BIGINT) AS view_count FROM both_layers GROUP BY movie_id
 """
 
@@ -139,7 +139,7 @@ WITH {timed_events_sql("view_events")},
        WHERE rating IS NOT NULL AND ts < TIMESTAMP '2026-03-23 00:00:00' GROUP BY movie_id
        UNION ALL
        SELECT movie_id, sum(rating_count), sum(rating_sum) FROM current_ratings
-       WHERE window_start >= TIMESTAMP '2026-03-23 00:00:00' GROUP BY movie_id)
+       WHERE window_start >= TIMESTAMPTZ '2026-03-23 00:00:00+00' GROUP BY movie_id)
 SELECT movie_id, sum(rating_sum) / sum(rating_count) AS avg_rating,
        CAST(sum(rating_count) AS BIGINT) AS rating_count, CAST(sum(rating_sum) AS BIGINT) AS rating_sum
 FROM both_layers GROUP BY movie_id
