@@ -18,8 +18,10 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelpulse.llm.wordcodes import run_codes, word_codes
 
@@ -33,7 +35,6 @@ _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 _FILTER_BITS = 24
-_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("n_shared", pa.int32()), ("n_shingles", pa.int32())]))
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -86,7 +87,8 @@ class ItemIndex:
         table[self.codes & np.uint64((1 << _FILTER_BITS) - 1)] = True
         return table
 
-    def search(self, text: str | None, table: np.ndarray) -> list[dict]:
+    def search(self, text: str | None, table: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item_id, shared shingles, all of the item's shingles) for each item in the text."""
         found = shingles(text)
         hits = np.unique(found[table[found & np.uint64((1 << _FILTER_BITS) - 1)]])
         first, last = np.searchsorted(self.codes, hits), np.searchsorted(self.codes, hits, side="right")
@@ -104,7 +106,7 @@ class ItemIndex:
             at = np.minimum(np.searchsorted(found, full), len(found) - 1)
             shared = int((found[at] == full).sum())
             if shared >= self.threshold * len(full) - 1e-9:
-                leaks.append({"item_id": self.ids[i], "n_shared": shared, "n_shingles": len(full)})
+                leaks.append((self.ids[i], shared, len(full)))
         return leaks
 
 
@@ -118,20 +120,6 @@ def _blocks(items: DataFrame, block_items: int) -> Iterator[list[tuple[int, str]
         yield [(r["item_id"], r["text"]) for r in part.collect()]
 
 
-def _leaks_of(spark: SparkSession, block: list[tuple[int, str]], threshold: float):
-    """A column function: the items of the block that a text contains."""
-    shared = spark.sparkContext.broadcast(ItemIndex(block, threshold))
-
-    @F.arrow_udf("array<struct<item_id: bigint, n_shared: int, n_shingles: int>>")
-    def leaks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = shared.value
-        table = index.filter_table()
-        for batch in texts:
-            yield pa.array([index.search(text.as_py(), table) for text in batch], type=_LEAKS)
-
-    return leaks
-
-
 def find_leaks(
     spark: SparkSession,
     docs: DataFrame,
@@ -146,10 +134,28 @@ def find_leaks(
     items without an id match nothing.  Repeated items count once; repeated
     document rows are reported each.
     """
-    parts = [
-        docs.select("doc_id", F.inline(_leaks_of(spark, block, threshold)("text")))
-        for block in _blocks(items, block_items)
-    ]
+    docs = docs.select("doc_id", "text")
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("item_id", T.LongType())])
+    schema = schema.add("n_shared", T.LongType()).add("n_shingles", T.LongType())
+
+    def pairs_with(block: list[tuple[int, str]]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(ItemIndex(block, threshold))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = shared.value.filter_table()
+            for batch in batches:
+                found = [
+                    (row, *leak) for row, text in enumerate(batch.column(1)) for leak in shared.value.search(text.as_py(), table)
+                ]
+                rows, *leaks = zip(*found) if found else [[]] * 4
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in leaks)],
+                    names=["doc_id", "item_id", "n_shared", "n_shingles"],
+                )
+
+        return docs.mapInArrow(search, schema)
+
+    parts = [pairs_with(block) for block in _blocks(items, block_items)]
     pairs = parts[0]
     for part in parts[1:]:
         pairs = pairs.unionByName(part)
@@ -165,5 +171,17 @@ def without_leaks(
 ) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns."""
     for block in _blocks(items, block_items):
-        docs = docs.where(F.size(_leaks_of(spark, block, threshold)("text")) == 0)
+        docs = docs.where(_clean(spark.sparkContext.broadcast(ItemIndex(block, threshold)))("text"))
     return docs
+
+
+def _clean(shared: Broadcast):
+    """A column function: whether a text contains no item of the index."""
+
+    @F.arrow_udf("boolean")
+    def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = shared.value.filter_table()
+        for batch in texts:
+            yield pa.array([not shared.value.search(text.as_py(), table) for text in batch], pa.bool_())
+
+    return clean

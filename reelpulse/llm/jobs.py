@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.llm import decontaminate, langid, licences, packing, quality
+from reelpulse.llm import decontaminate, langid, licences, nearcopies, packing, quality
 from reelpulse.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def licence_statements(spark: SparkSession, root: str) -> DataFrame:
     """Licence statements in every document."""
     return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-copies among the documents, and which one of each to keep."""
+    return nearcopies.near_copies(spark, read_table(spark, root, "documents"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from reelpulse.session import scratch_path
@@ -27,9 +28,6 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = np.zeros(1, dtype="<u4").tobytes()
 
-_PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
-_PIECES_DDL = "array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
-
 # Latin text without white space, control or compatibility characters: lower-casing it and
 # cutting it with this pattern gives what the tokenizer's own normalizer and splitter give.
 _LATIN = re.compile(r"[!-~À-ɏ]+")
@@ -95,19 +93,28 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int
     are cut.  Every row of ``docs`` counts, repeated ids included.
     """
 
-    @F.arrow_udf(_PIECES_DDL)
-    def pieces_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    docs = docs.select("doc_id", "text")
+
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer_path)
-        for batch in texts:
-            found = []
-            for text in batch:
+        for batch in batches:
+            rows, pieces = [], []
+            for row, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
                 ids = b"".join(map(words.__getitem__, text.encode().split())) + END_OF_DOCUMENT
-                found.append([dict(zip(("start", "length", "ids_crc32"), p)) for p in _cut(ids, sequence_length)])
-            yield pa.array(found, type=_PIECES)
-
-    cut = docs.select("doc_id", pieces_of("text").alias("pieces"))
-    return cut.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*")
+                for piece, found in enumerate(_cut(ids, sequence_length)):
+                    rows.append(row)
+                    pieces.append((piece, *found))
+            columns = zip(*pieces) if pieces else [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in columns)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+            )
+
+    schema = T.StructType([docs.schema["doc_id"]])
+    for name in ("piece", "start", "length", "ids_crc32"):
+        schema = schema.add(name, T.LongType())
+    return docs.mapInArrow(pieces_of, schema)
 
 
 def best_fit_plan(counts: dict[int, int], sequence_length: int = SEQUENCE_LENGTH) -> list[tuple[int, ...]]:
