@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.llm import decontaminate, langid, licences, nearcopies, packing, quality
+from reelpulse.llm import decontaminate, langid, licences, nearcopies, packing, quality, repeats
 from reelpulse.sources.tables import read_table
 
 
@@ -36,3 +36,8 @@ def licence_statements(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-copies among the documents, and which one of each to keep."""
     return nearcopies.near_copies(spark, read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's words without passages that occurred earlier, as counts and a digest."""
+    return repeats.remove_repeats(spark, read_table(spark, root, "documents")).drop("kept_text")
