@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.llm import decontaminate, langid, licences, nearcopies, packing, quality, repeats
+from reelpulse.llm import decontaminate, langid, licences, linededup, nearcopies, packing, quality, repeats
 from reelpulse.sources.tables import read_table
 
 
@@ -41,3 +41,9 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Each document's words without passages that occurred earlier, as counts and a digest."""
     return repeats.remove_repeats(spark, read_table(spark, root, "documents")).drop("kept_text")
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text without lines that occurred earlier, exactly or nearly."""
+    found = linededup.without_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_lines", "n_removed", "row.text")
