@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.llm import decontaminate, langid, licences, linededup, nearcopies, packing, quality, repeats
+from reelpulse.llm import decontaminate, langid, licences, linededup, nearcopies, neighbours, packing, quality, repeats, warc
 from reelpulse.sources.tables import read_table
 
 
@@ -47,3 +47,16 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text without lines that occurred earlier, exactly or nearly."""
     found = linededup.without_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_lines", "n_removed", "row.text")
+
+
+def capture_histories(spark: SparkSession, root: str) -> DataFrame:
+    """The pages written to WARC archives, read back and indexed by URL and time."""
+    index = warc.capture_index(spark, read_table(spark, root, "pages"))
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*first, "url_key", "captured_at", "archive")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest neighbours of every twentieth embedding among all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(spark, vectors, vectors.where("vec_id % 20 = 0"))

@@ -196,3 +196,22 @@ def near_copies(
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
+
+
+def without_near_copies(
+    spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of each group is kept.
+
+    All columns are returned.  Of rows alike in id and text one stays; rows
+    without an id all do.
+    """
+    gone = near_copies(spark, docs.select("doc_id", "text"), similarity, words).where(~F.col("kept")).select("doc_id")
+    docs = docs.join(stored(gone.distinct(), "near-copies"), "doc_id", "left_anti")
+    twice = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    twice = stored(twice, "repeated-ids")
+    if twice.isEmpty():
+        return docs
+    rows = docs.join(twice, "doc_id", "left_semi").select(F.struct("*").alias("row"))
+    rows = rows.withColumn("copy", F.xxhash64("row.doc_id", "row.text")).dropDuplicates(["copy"])
+    return docs.join(twice, "doc_id", "left_anti").unionByName(rows.select("row.*"))
