@@ -21,8 +21,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that occurred earlier out of the texts; every document stays."""
-    return linededup.without_repeated_lines(docs).select("row.*")
+    """Take lines that occurred earlier out of the texts; documents that lose all their words go."""
+    found = linededup.without_repeated_lines(docs)
+    return found.where(r"n_removed = 0 or row.text rlike '\\S'").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
