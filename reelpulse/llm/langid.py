@@ -79,7 +79,7 @@ class ContextTrees:
             own = np.full(size**order, -1, dtype=np.int64)
             own[kept] = np.arange(len(kept))
             likely = rows[places[kept]]
-            for i, (g, n, context) in enumerate(zip(grams, numbers, contexts)):
+            for i, g, n, context in zip(range(len(self.languages)), grams, numbers, contexts):
                 inside = own[context] >= 0
                 times = np.zeros((len(kept), size))
                 np.add.at(times, (own[context[inside]], symbols[g[inside] & 255]), n[inside])
@@ -90,7 +90,7 @@ class ContextTrees:
             places[kept] = len(rows) + np.arange(len(kept))
             rows = np.concatenate([rows, likely])
         self.places = places.astype(np.int32)
-        self.bits = -np.log2(rows).astype(np.float32).reshape(-1, len(self.languages))
+        self.bits = -np.log2(rows).astype(np.float32).reshape(len(rows) * size, len(self.languages))
 
     def _context(self, grams: np.ndarray, symbols: np.ndarray, order: int) -> np.ndarray:
         """The last ``order`` bytes before a gram's own, as one number; the nearest is its lowest digit."""
