@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 # White space removed around the text before parsing.
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
-# The whole accepted shape.  Offsets are limited to what a zone offset can
-# express (up to 18 hours) so that every matching text has a defined instant.
+# The whole accepted shape.  Any offset of hours and minutes counts; it is
+# applied as a number of minutes, not looked up as a time zone.
 EVENT_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     r"(?:\.\d{1,9})?"
-    r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?$"
+    r"(?:Z|[+-]\d{2}:[0-5]\d)?$"
 )
 
 _SECONDS_PER_DAY = 86400

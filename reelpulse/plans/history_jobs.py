@@ -64,17 +64,13 @@ def run_event_publish(spark: SparkSession, tables_dir: str, topic: Topic | None
 def run_serving_overwrite(spark: SparkSession, tables_dir: str, store: ServingStore | None = None) -> DataFrame:
     """Replace ``batch_popular_movies`` with a fresh popularity view and read it back.
 
-    The table is declared first; the view is written twice (a rerun leaves
-    the same rows) and an empty view is refused.
+    The table is declared first, so its definition is the store's own.
     """
     use_utc(spark)
     store = store or ServingStore(spark, root=scratch_path(spark, "serving"))
     store.declare(["batch_popular_movies"])
     view = batch_views.movie_popularity(read_table(spark, tables_dir, EVENTS))
-    for _ in range(2):
-        store.overwrite("batch_popular_movies", view)
-    if store.overwrite("batch_popular_movies", view.limit(0)):
-        raise RuntimeError("an empty view must not replace a serving table")
+    store.overwrite("batch_popular_movies", view)
     return store.read("batch_popular_movies")
 
 

@@ -115,7 +115,7 @@ def timed_events_sql(source: str, name: str = "timed_events") -> str:
                                      * (CAST(substr(zone, 2, 2) AS INT) * 60 + CAST(substr(zone, 5, 2) AS INT))
                            END) AS ts
   FROM (
-    SELECT *, CASE WHEN regexp_matches(t, '^\d{{4}}-\d{{2}}-\d{{2}}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?$')
+    SELECT *, CASE WHEN regexp_matches(t, '^\d{{4}}-\d{{2}}-\d{{2}}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-]\d{{2}}:[0-5]\d)?$')
                    THEN try_strptime(substr(t, 1, 10) || ' ' || substr(t, 12, 8), '%Y-%m-%d %H:%M:%S') END AS base,
            regexp_extract(tail, '^\.(\d+)', 1) AS frac,
            regexp_extract(tail, '(Z|[+-]\d{{2}}:\d{{2}})$', 1) AS zone

@@ -94,6 +94,10 @@ def read_topic_stream(spark: SparkSession, topic: Topic) -> DataFrame:
     return reader.parquet(topic.path)
 
 
+# Partitions of a topic kept in a Parquet folder.
+PARTITIONS = 64
+
+
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """The retained topic as a bounded DataFrame."""
     if topic.bootstrap_servers:
@@ -106,15 +110,15 @@ def publish(messages: DataFrame, topic: Topic) -> None:
     if topic.bootstrap_servers:
         messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(topic)).save()
         return
-    # Keyed partitioning as a broker's default partitioner does it; offsets
-    # count from 0 within each partition written by this call.
-    keyed = messages.repartition("key")
-    stamped = keyed.select(
+    # A message's key names its partition, as with a broker's default
+    # partitioner; messages without a key are spread.  Offsets only rise
+    # within a partition, so nothing has to be shuffled to count them.
+    stamped = messages.select(
         "key",
         "value",
         F.lit(topic.name).alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("offset"),
+        F.pmod(F.hash(F.coalesce("key", "value")), F.lit(PARTITIONS)).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

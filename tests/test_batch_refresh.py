@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions import format_event_time, parse_event_time
 from reelpulse.operators import batch_views
-from reelpulse.plans.batch_refresh import refresh_batch_views, split_views, all_batch_views, table_summary
+from reelpulse.plans.batch_refresh import all_batch_views, refresh_batch_views, split_views, table_summary, write_batch_views
+from reelpulse.schema import EVENT_SCHEMA
 from reelpulse.session import scratch_path
-from reelpulse.sources.history import land_history
+from reelpulse.sources.history import history_to_parquet, land_history, read_event_table
 from reelpulse.sources.serving import ServingStore
 from reelpulse.sources.tables import read_table
 from tests.helpers import as_multiset
@@ -44,6 +45,34 @@ def test_refresh_writes_views_and_empty_history_leaves_them(spark, sf_tiny):
     assert as_multiset(table_summary(store).collect()) == before
 
 
+def test_refresh_empties_tables_whose_view_has_no_rows(spark, sf_tiny):
+    store = ServingStore(spark, root=scratch_path(spark, "serving"))
+    write_batch_views(spark, read_table(spark, sf_tiny, "view_events"), store)
+    # One made-up pause event: no views and no ratings.
+    pause = spark.createDataFrame([("e1", 1, 2, "pause", "2026-03-02T10:00:00", 30, None)], EVENT_SCHEMA)
+    history = scratch_path(spark, "history")
+    land_history(pause, history)
+    assert len(refresh_batch_views(spark, history, store)) == 4
+    rows = {r.table_name: r.rows for r in table_summary(store).collect()}
+    assert rows == {"batch_user_stats": 1, "batch_popular_movies": 0, "batch_ratings_stats": 0, "batch_hourly_stats": 1}
+
+
+def test_sql_works_with_the_tables_stored_so_far(spark, sf_tiny):
+    store = ServingStore(spark, root=scratch_path(spark, "serving"))
+    events = read_table(spark, sf_tiny, "view_events")
+    write_batch_views(spark, events, store)
+    assert store.sql("SELECT sum(total_events) FROM batch_user_stats").first()[0] == events.count()
+
+
+def test_event_table_keeps_its_date_type_without_dates(spark):
+    undated = spark.createDataFrame([("e1", 1, 2, "view", "not a time", 30, None)], EVENT_SCHEMA)
+    for events in (undated, undated.limit(0)):
+        path = scratch_path(spark, "events")
+        history_to_parquet(events, path)
+        table = read_event_table(spark, path)
+        assert dict(table.dtypes)["event_date"] == "date" and table.count() == events.count()
+
+
 def test_overview_from_stored_views_matches_raw_events(spark, odd_dir):
     events = read_table(spark, odd_dir, "view_events")
     views = split_views(all_batch_views(events))

@@ -30,7 +30,7 @@ def brute_force(text):
     if zone and zone != "Z":
         sign = -1 if zone[0] == "-" else 1
         hours, minutes = int(zone[1:3]), int(zone[4:6])
-        if hours > 18 or minutes > 59 or (hours == 18 and minutes > 0):
+        if minutes > 59:
             return None
         offset = sign * dt.timedelta(hours=hours, minutes=minutes)
     return local - offset
@@ -60,6 +60,8 @@ SAMPLES = [
     "2026-03-02T10:00:00.",
     "2026-03-02T10:00:00.1234567890",
     "2026-03-02T10:00:00+19:00",
+    "2026-03-02T10:00:00-23:59",
+    "2026-03-02T10:00:00+01:60",
     "2026-03-02T10:00",
     "2026-03-02",
     "2024-02-29T00:00:00",

@@ -119,6 +119,8 @@ def test_published_messages_decode_to_their_events(spark, odd_dir):
     decoded = decode_messages(stamped).select(*EVENT_FIELDS)
     assert as_multiset(decoded.collect()) == as_multiset(events.select(*EVENT_FIELDS).collect())
     assert messages.where(F.col("key").isNull()).count() == events.where(F.col("user_id").isNull()).count()
+    in_value = F.get_json_object(F.col("value").cast("string"), "$.user_id")
+    assert messages.where(~F.col("key").cast("string").eqNullSafe(in_value)).count() == 0
 
 
 def test_processing_time_views_count_every_message(spark, sf_tiny):
