@@ -18,32 +18,32 @@ MIN_CHARS = 20
 FINE_PIECES = 16
 
 
-def _bounds(base: Column, piece: Column, pieces: int) -> tuple[Column, Column]:
+def _bounds(base: Column, piece: Column | int, pieces: int) -> tuple[Column, Column]:
     """Characters before and after a piece, for a line of ``base`` characters."""
     before = F.floor(piece * base / pieces).cast("int")
     after = (base - F.floor((piece + 1) * base / pieces)).cast("int")
     return before, after
 
 
-def _outside(line: Column, length: Column, cut: Column, pieces: int) -> Column:
+def _outside(cut: int, pieces: int) -> Column:
     """Hash of a line without one piece.
 
-    ``cut`` counts 2 * ``pieces`` cuts.  The first half treats the line as
-    one of its own length, the second as one with a character too many, so
-    that it meets lines that are one character shorter.
+    There are 2 * ``pieces`` cuts.  The first half treats the line as one of
+    its own length, the second as one with a character too many, so that it
+    meets lines that are one character shorter.
     """
-    base = length - F.floor(cut / pieces).cast("int")
-    before, after = _bounds(base, cut % pieces, pieces)
-    return F.xxhash64(cut % pieces, base, F.substring(line, F.lit(1), before), F.substring(line, length - after + 1, after))
+    piece, base = cut % pieces, F.col("chars") - cut // pieces
+    before, after = _bounds(base, piece, pieces)
+    left = [F.substring("line", F.lit(1), before)] if piece else []
+    right = [F.substring("line", F.col("chars") - after + 1, after)] if piece < pieces - 1 else []
+    return F.xxhash64(F.lit(piece), base, *left, *right)
 
 
 def _matched(lines: DataFrame, pieces: int) -> DataFrame:
-    """(line_hash, cut, bucket) of the cuts that some other line shares."""
-    cuts = F.transform(
-        F.sequence(F.lit(0), F.lit(2 * pieces - 1)),
-        lambda cut: F.struct(cut.alias("cut"), _outside(F.col("line"), F.length("line"), cut, pieces).alias("bucket")),
-    )
-    found = lines.select("line_hash", F.inline(cuts))
+    """(bucket, line_hash, cut) of the cuts that some other line shares."""
+    cuts = [F.struct(F.lit(cut).alias("cut"), _outside(cut, pieces).alias("bucket")) for cut in range(2 * pieces)]
+    found = lines.withColumn("chars", F.length("line")).select("line_hash", F.inline(F.array(*cuts)))
+    found = stored(found, "line-cuts")  # read twice, and much dearer to make than to store
     ends = found.groupBy("bucket").agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most"))
     return found.join(ends.where("least <> most").select("bucket"), "bucket")
 
