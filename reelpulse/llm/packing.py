@@ -36,7 +36,6 @@ _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _MEMO_WORDS = 800_000
-_SHORT_PART = 4
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -58,7 +57,9 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _LATIN.fullmatch(text) and "<|" not in text:
+        if text.isalpha() and text.isascii():
+            ids = self._part(text.lower())
+        elif _LATIN.fullmatch(text) and "<|" not in text:
             ids = b"".join([self._part(part) for part in _PARTS.findall(text.lower())])
         else:
             ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -72,8 +73,9 @@ class WordIds(dict):
         if ids is None:
             spelled = part if part.isascii() else part.encode().decode("latin-1").translate(_SPELLING)
             ids = _packed([token.id for token in self.model.tokenize(spelled)])
-            if len(part) <= _SHORT_PART:
-                self.parts[part] = ids
+            if len(self.parts) >= _MEMO_WORDS:
+                self.parts.clear()
+            self.parts[part] = ids
         return ids
 
 
