@@ -181,7 +181,9 @@ def near_copies(
 
     families = components(spark, likely).toDF("doc_id", "family")
     sizes = families.groupBy("family").agg(F.count("*").alias("members"))
-    members = families.join(sizes, "family").join(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
+    # Members and texts both grow with the corpus, so neither is ever broadcast.
+    members = families.join(sizes, "family").hint("merge")
+    members = members.join(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
     blocks = in_blocks(members.where("text is not null"), "family", "members", "doc_id", FAMILY_BLOCK)
     confirmed = _links_of(blocks, ["family", "part", "other"], _near_by_sets(similarity, words))
 
