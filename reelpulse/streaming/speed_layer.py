@@ -34,6 +34,9 @@ LIVE_TRIGGER = {"processingTime": "10 seconds"}
 # Trigger of bounded runs: consume what is there, in as many batches as needed, then stop.
 BOUNDED_TRIGGER = {"availableNow": True}
 
+# How long to watch one query for its end before looking at the next.
+POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class SpeedView:
@@ -131,24 +134,34 @@ def start_speed_layer(
     processing_time: bool = False,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the speed views over one decoded topic stream, together."""
+    """Start the speed views over one decoded topic stream, together: all of them or none."""
     tables = list(tables)
     store.declare(tables)
     events = timed_events(read_topic_stream(spark, topic))
-    return [
-        start_speed_view(events, t, store, checkpoint_root, trigger, lateness, processing_time, state_partitions)
-        for t in tables
-    ]
+    started: list[StreamingQuery] = []
+    try:
+        for t in tables:
+            started.append(
+                start_speed_view(events, t, store, checkpoint_root, trigger, lateness, processing_time, state_partitions)
+            )
+    except Exception:
+        stop_all(started)
+        raise
+    return started
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for bounded queries to finish; if one fails, stop the others and raise."""
+    """Wait until all queries have ended; as soon as any one fails, stop the others and raise.
+
+    Live queries only end by failing or by being stopped, so every query is
+    looked at in turn rather than waiting for the first to end.
+    """
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
-            error = query.exception()
-            if error is not None:
-                raise error
+        while running:
+            for query in list(running):
+                if query.awaitTermination(POLL_SECONDS):
+                    running.remove(query)
     finally:
         stop_all(queries)
 
