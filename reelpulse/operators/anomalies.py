@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import is_view
+from reelpulse.session import checkpoint_root
 
 MINUTE_SECONDS = 60
 HOUR_SECONDS = 3600
@@ -71,11 +72,15 @@ def _scored(counts: DataFrame, key: str | None, span: int, threshold: float, sec
 
 
 def activity_anomalies(timed_events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Anomalous minutes (all events) and title-hours (views), with their baselines."""
-    minutes = _scored(_bucketed(timed_events, MINUTE_SECONDS, None), None, 60, threshold, MINUTE_SECONDS)
-    titles = _scored(
-        _bucketed(timed_events.where(is_view()), HOUR_SECONDS, "movie_id"), "movie_id", 24, threshold, HOUR_SECONDS
-    )
+    """Anomalous minutes (all events) and title-hours (views), with their baselines.
+
+    The counts are checkpointed, as scoring reads each series several times.
+    """
+    checkpoint_root(timed_events.sparkSession)
+    per_minute = _bucketed(timed_events, MINUTE_SECONDS, None).checkpoint()
+    per_hour = _bucketed(timed_events.where(is_view()), HOUR_SECONDS, "movie_id").checkpoint()
+    minutes = _scored(per_minute, None, 60, threshold, MINUTE_SECONDS)
+    titles = _scored(per_hour, "movie_id", 24, threshold, HOUR_SECONDS)
     return minutes.withColumn("scope", F.lit("minute")).unionByName(titles.withColumn("scope", F.lit("title"))).select(
         "scope", "window_start", "window_end", "movie_id", "count", "baseline_mean", "baseline_std", "score"
     )

@@ -117,8 +117,13 @@ def choose_shrinkage(train: DataFrame) -> tuple[float, float]:
 
 
 def rating_model(events: DataFrame) -> DataFrame:
-    """Predicted ratings for every held-out rating row, learned from the training rows."""
-    ratings = usable_ratings(events)
+    """Predicted ratings for every held-out rating row, learned from the training rows.
+
+    The usable ratings are checkpointed: every fitting step reads them, and
+    none goes back to the events.
+    """
+    checkpoint_root(events.sparkSession)
+    ratings = usable_ratings(events).checkpoint()
     train, held_out = ratings.where(~is_held_out()), ratings.where(is_held_out())
     title_shrink, viewer_shrink = choose_shrinkage(train)
     model = fit_baseline(train, title_shrink, viewer_shrink)
