@@ -24,7 +24,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions import is_view
@@ -34,6 +34,8 @@ from reelpulse.session import checkpoint_root
 # error, for 5% and 10% allowed error.
 OVERVIEW_LG_K = 14
 PER_TITLE_LG_K = 12
+# Lengths, in days, of the ranges that stored daily sketches are merged over.
+ROLLUP_DAYS = (1, 7, 28)
 
 
 def distinct_estimate(col, lg_k: int):
@@ -55,6 +57,47 @@ def approx_viewers_per_movie(events: DataFrame, lg_k: int = PER_TITLE_LG_K) -> D
     return views.groupBy("movie_id").agg(distinct_estimate(F.col("user_id"), lg_k).alias("est_viewers"))
 
 
+def daily_sketches(dated_events: DataFrame, lg_k: int = OVERVIEW_LG_K) -> DataFrame:
+    """One row per ``event_date``: a sketch of its viewers and one of its viewed titles."""
+    return dated_events.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("viewers"),
+        F.hll_sketch_agg(F.when(is_view(), F.col("movie_id")), lg_k).alias("titles"),
+    )
+
+
+def store_daily_sketches(sketches: DataFrame, path: str) -> None:
+    """Write sketches to the table at ``path``, replacing only the dates they are for.
+
+    When events arrive late, pass the sketches of all events of their dates.
+    """
+    dates = sketches.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
+    dates.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_daily_sketches(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("viewers binary, titles binary, event_date date").parquet(path)
+
+
+def distinct_over_ranges(sketches: DataFrame, spans: tuple[int, ...] = ROLLUP_DAYS) -> DataFrame:
+    """Estimated distinct viewers and titles of the last days up to each stored date, per span.
+
+    Each date's sketches go to the ranges that it is part of and are merged there.
+    """
+    ranges = sketches.select("viewers", "titles", "event_date", F.explode(F.array(*map(F.lit, spans))).alias("days"))
+    ahead = F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("ahead")
+    ranges = ranges.select("*", ahead).withColumn("range_end", F.date_add("event_date", F.col("ahead")))
+    ends = sketches.select(F.col("event_date").alias("range_end"))
+    merged = ranges.join(ends, "range_end", "left_semi").groupBy("range_end", "days")
+
+    def estimate(column: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(column)), F.lit(0)).cast("bigint")
+
+    found = merged.agg(estimate("viewers").alias("est_viewers"), estimate("titles").alias("est_titles"))
+    return found.select(
+        "range_end", "days", F.date_sub("range_end", F.col("days") - 1).alias("range_start"), "est_viewers", "est_titles"
+    )
+
+
 def _summarise(capacity: int):
     """Per-partition Misra-Gries summary over Arrow batches of one key column.
 

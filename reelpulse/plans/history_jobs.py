@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from reelpulse.operators import batch_views
+from reelpulse.operators import batch_views, sketches
 from reelpulse.plans.batch_refresh import refresh_batch_views, table_summary, write_batch_views
-
 from reelpulse.session import scratch_path, use_utc
 from reelpulse.sources import history
 from reelpulse.sources.messages import Topic, encode_messages, publish, read_topic
@@ -43,6 +41,16 @@ def history_to_parquet(spark: SparkSession, history_path: str, table_path: str |
     return history.read_event_table(spark, target)
 
 
+def run_daily_sketch_rollup(
+    spark: SparkSession, tables_dir: str, spans: tuple[int, ...] = sketches.ROLLUP_DAYS, table_path: str | None = None
+) -> DataFrame:
+    """Store a sketch of viewers and of viewed titles per day; estimate distinct counts of day ranges from them."""
+    target = table_path or scratch_path(spark, "daily-sketches")
+    events = history.with_event_date(read_table(use_utc(spark), tables_dir, EVENTS))
+    sketches.store_daily_sketches(sketches.daily_sketches(events), target)
+    return sketches.distinct_over_ranges(sketches.read_daily_sketches(spark, target), spans)
+
+
 def batch_refresh(spark: SparkSession, history_path: str, store: ServingStore | None = None) -> DataFrame:
     """Replace the four batch views from the history; one summary row per written table."""
     use_utc(spark)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from reelpulse.operators import batch_views, sketches
+from reelpulse.plans import history_jobs
+from reelpulse.session import scratch_path
+from reelpulse.sources.history import with_event_date
 from reelpulse.sources.tables import read_table
 
 
@@ -71,3 +75,29 @@ def test_heavy_hitters_with_many_partitions_and_a_flat_tail(spark):
     found = {r.key: r.est for r in sketches.heavy_hitters(keys).collect()}
     _check_heavy_hitters(found, counts)
     assert {1, 2, 3} <= set(found)
+
+
+def test_ranges_of_stored_days_estimate_distinct_counts(spark, sf_small):
+    got = history_jobs.run_daily_sketch_rollup(spark, sf_small).collect()
+    events = with_event_date(read_table(spark, sf_small, "view_events")).where("event_date is not null")
+    days = events.select("event_date", "user_id", "movie_id", "event_type").toPandas()
+    assert len(got) == 3 * days.event_date.nunique()
+    for row in got:
+        assert row.range_end - row.range_start == datetime.timedelta(days=row.days - 1)
+        within = days[(days.event_date >= row.range_start) & (days.event_date <= row.range_end)]
+        viewers, titles = within.user_id.nunique(), within[within.event_type == "view"].movie_id.nunique()
+        assert abs(row.est_viewers - viewers) <= max(1, 0.05 * viewers)
+        assert abs(row.est_titles - titles) <= max(1, 0.05 * titles)
+
+
+def test_late_events_replace_only_their_day(spark):
+    path = scratch_path(spark, "daily-sketches")
+    columns = "event_date date, user_id int, movie_id int, event_type string"
+    monday, sunday = datetime.date(2026, 3, 2), datetime.date(2026, 3, 1)
+    first = [(sunday, 1, 5, "view"), (monday, 1, 5, "pause")]
+    late = [(monday, 1, 5, "pause"), (monday, 2, 6, "view"), (monday, None, None, None)]
+    for rows in (first, late):
+        sketches.store_daily_sketches(sketches.daily_sketches(spark.createDataFrame(rows, columns)), path)
+    found = sketches.distinct_over_ranges(sketches.read_daily_sketches(spark, path), (1, 2)).collect()
+    counts = {(r.range_end, r.days): (r.est_viewers, r.est_titles) for r in found}
+    assert counts == {(sunday, 1): (1, 1), (sunday, 2): (1, 1), (monday, 1): (2, 1), (monday, 2): (2, 2)}
