@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
 
@@ -11,22 +12,44 @@ from reelpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
 # and untrimmed, so 'VIEW' or ' view' are other types.
 VIEW_TYPE = "view"
 
+# Events as elements of a JSON array; variants remember which JSON type a text field had.
+_ELEMENTS = T.ArrayType(
+    T.StructType(
+        [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in EVENT_SCHEMA]
+    )
+)
+
 
 def is_view(event_type: Column | str = "event_type") -> Column:
     col = F.col(event_type) if isinstance(event_type, str) else event_type
     return col == F.lit(VIEW_TYPE)
 
 
+def _string_value(value: Column) -> Column:
+    """The text of a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def decode_event_json(payload: Column | str) -> Column:
     """Parse a binary or text JSON payload into the event struct.
 
     A single JSON object yields its seven fields, each null when missing or
     of the wrong JSON type; anything else (empty text, ``null``, arrays,
-    broken JSON, a byte order mark, invalid UTF-8) yields null.
+    several objects, text after the object, broken JSON, a byte order mark,
+    invalid UTF-8) yields null.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
     text = col.cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, EVENT_SCHEMA))
+    # The parser stops at the end of the first value.  As an element between
+    # brackets, with a null behind it, the payload is read to its end.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), _ELEMENTS)
+    single = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 2) & e[1].isNull(), e[0]))
+
+    def event(found: Column) -> Column:
+        fields = [_string_value(found[f.name]) if f.dataType == T.StringType() else found[f.name] for f in EVENT_SCHEMA]
+        return F.when(found.isNotNull(), F.struct(*[value.alias(name) for value, name in zip(fields, EVENT_FIELDS)]))
+
+    return F.when(F.is_valid_utf8(text), F.transform(single, event)[0])
 
 
 def encode_event_json(*fields: str) -> Column:

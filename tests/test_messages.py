@@ -20,6 +20,14 @@ PAYLOADS = {
     7: b"{oops",
     8: b"\xef\xbb\xbf" + GOOD,
     9: GOOD[:-1] + b',"note":"\xff\xfe"}',
+    11: GOOD + b" trailing",
+    12: GOOD + GOOD,
+    13: GOOD + b"," + GOOD,
+    14: GOOD + b"]",
+    15: b"7",
+    16: b" " + GOOD + b"\r\n",
+    17: b'{"event_id":7,"event_type":true,"timestamp":{"a":1},"rating":4}',
+    18: b'{"event_id":"7","event_type":"true","timestamp":"{}","rating":4}',
     10: '{"event_id":"ｖｉｅｗ","event_type":"view "}'.encode(),
 }
 
@@ -35,7 +43,10 @@ def test_each_message_gives_one_row_and_broken_ones_are_null(spark):
     assert values[0] == full
     assert values[1] == full
     assert values[2] == ("e2", None, None, " VIEW\t", "x", None, 4)
-    for broken in (3, 4, 5, 6, 7, 8, 9):
+    for broken in (3, 4, 5, 6, 7, 8, 9, 11, 12, 13, 14, 15):
         assert values[broken] == (None,) * 7, broken
+    assert values[16] == full
+    assert values[17] == (None,) * 6 + (4,)
+    assert values[18] == ("7", None, None, "true", "{}", None, 4)
     assert values[10] == ("ｖｉｅｗ", None, None, "view ", None, None, None)
     assert all(r.broker_timestamp == broker for r in got.values())
