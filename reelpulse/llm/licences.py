@@ -8,6 +8,7 @@ Where matches overlap, rules of higher priority and longer matches win.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -110,6 +111,7 @@ def signature_rules() -> list[Rule]:
 
 # Every rule's match contains one of these, so most texts need no further look.
 _HINTS = (b"licen", b" under ", b"rights reserved", b"public domain", b"proprietary", b"subject to", b"governed by", b" see ")
+_STRETCH = 256
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
@@ -132,9 +134,12 @@ def detections(words: bytes, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
             found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(words)]
     found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
     standing: list[tuple[int, int, Rule]] = []
+    spans: dict[int, list[tuple[int, int]]] = defaultdict(list)  # what stands in each stretch of the text
     for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in standing):
+        if not any(a <= start and end <= b for a, b in spans[start // _STRETCH]):
             standing.append((start, end, rule))
+            for stretch in range(start // _STRETCH, end // _STRETCH + 1):
+                spans[stretch].append((start, end))
     return sorted(standing, key=lambda d: d[:2])
 
 
