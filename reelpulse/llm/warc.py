@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from reelpulse.session import scratch_path
 
 MIN_SHARED_BYTES = 100
 RECORDS_PER_ARCHIVE = 10_000
+CAPTURES_PER_RANGE = 500_000
 FIRST_CAPTURE = 1767225600  # 2026-01-01 00:00 UTC, where pages carry no time of their own
 
 CAPTURE_FIELDS = ["url_key", "captured_at", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive"]
@@ -199,7 +201,8 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     """All captures ordered by URL key, time and page across the whole result.
 
     Spark deals ranges of the key to tasks, also within one URL; a task holds
-    the index entries of its range, never payloads.
+    the index entries of its range, never payloads.  A large index gets more
+    ranges than the session's partitions, so that each stays short.
     """
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +220,9 @@ def merge_runs(runs: DataFrame) -> DataFrame:
                 ready = []
         yield _batch(ready)
 
-    ranges = runs.repartitionByRange("url_key", "captured_at", "page_id")
+    needed = ceil(runs.count() / CAPTURES_PER_RANGE)
+    more = [needed] if needed > int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    ranges = runs.repartitionByRange(*more, "url_key", "captured_at", "page_id")
     return ranges.select(CAPTURE_FIELDS).mapInArrow(merged, _CAPTURES_DDL)
 
 
