@@ -140,17 +140,19 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def distinct_vectors(vectors: DataFrame, count: int, shares: int) -> DataFrame:
-    """One row for each different vector with its ``count`` smallest ids, found share by share."""
-    least = lambda ids: F.slice(F.array_sort(ids), 1, count)
-    spread = vectors.groupBy("embedding", F.pmod(F.hash("vec_id"), F.lit(shares)).alias("share"))
-    parts = spread.agg(least(F.collect_set("vec_id")).alias("ids"))
-    return parts.groupBy("embedding").agg(least(F.flatten(F.collect_list("ids"))).alias("ids"))
+def distinct_vectors(vectors: DataFrame, count: int) -> DataFrame:
+    """One row for each different vector with its ``count`` smallest ids.
+
+    The limit on the rank holds in every task before the shuffle, so a vector
+    with any number of copies stays a short row.
+    """
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    least = vectors.withColumn("place", place).where(F.col("place") <= count)
+    return least.groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
 
 
-def build_graphs(distinct: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
+def build_graphs(distinct: DataFrame, shards: int) -> DataFrame:
     """(dimension, shard, graph): each graph with its vectors and their ids."""
-    shards = max(1, ceil(distinct.count() / shard_vectors))
     rows = distinct.select(
         F.size("embedding").alias("dimension"), F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard"), "embedding", "ids"
     )
@@ -179,12 +181,14 @@ def nearest(
     hold a null or a value that is not finite take no part, as query or as
     candidate.  Vectors of different dimensions are never compared.
     """
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graphs = stored(build_graphs(stored(distinct_vectors(usable_vectors(vectors), count + 1, shares), "vectors"), shard_vectors), "graphs")
+    distinct = stored(distinct_vectors(usable_vectors(vectors), count + 1), "vectors")
+    shards = max(1, ceil(distinct.count() / shard_vectors))
+    graphs = stored(build_graphs(distinct, shards), "graphs")
 
     asked = usable_vectors(queries).dropDuplicates(["vec_id"])
     blocks = max(1, ceil(asked.count() / QUERY_BLOCK))
-    asked = asked.select(F.size("embedding").alias("dimension"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), "vec_id", "embedding")
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    asked = asked.select(F.size("embedding").alias("dimension"), block, "vec_id", "embedding")
     asked = asked.groupBy("dimension", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +211,10 @@ def nearest(
                     [pa.array(c, t) for c, t in zip(columns, kinds)], names=["query_id", "vec_id", "score"]
                 )
 
-    pairs = graphs.join(asked, "dimension").select("graph", "queries").repartition(shares)
+    # Every graph meets every block of queries under a key of their own, so the pairs spread over all tasks.
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = asked.withColumn("shard", every(shards)).hint("merge")
+    pairs = graphs.withColumn("block", every(blocks)).join(asked, ["dimension", "shard", "block"]).select("graph", "queries")
     found = pairs.mapInArrow(searched, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
