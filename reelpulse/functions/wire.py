@@ -18,6 +18,11 @@ _ELEMENTS = T.ArrayType(
         [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in EVENT_SCHEMA]
     )
 )
+_TEXT_FIELDS = [f.name for f in EVENT_SCHEMA if f.dataType == T.StringType()]
+# A number in a text field.  Between quotes it keeps its digits; the parser would make 1.5 of 1.50.
+_BARE_NUMBER = rf'("(?:{"|".join(_TEXT_FIELDS)})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+# How the text of a JSON boolean, object or array starts when it is read into a text field.
+_MAYBE_NOT_TEXT = r"^(true$|false$|[{\[])"
 
 
 def is_view(event_type: Column | str = "event_type") -> Column:
@@ -52,6 +57,41 @@ def decode_event_json(payload: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), F.transform(single, event)[0])
 
 
+def decode_history_line(line: Column | str) -> Column:
+    """The events of one line of a history file, as an array.
+
+    An object is one event and an array one event per element; any other
+    text, also text after the first value, is one null event.  Fields that
+    are missing or of the wrong JSON type are null; text fields take strings
+    and, with their digits unchanged, numbers.
+    """
+    col = F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    is_array = F.ltrim(col).startswith("[")
+    text = F.concat(F.lit("["), F.when(is_array, col).otherwise(F.concat(F.lit("["), col, F.lit("]"))), F.lit(",null]"))
+    variants = T.StructType([T.StructField(name, T.VariantType()) for name in _TEXT_FIELDS])
+
+    def fields_of(event: Column, number: Column) -> Column:
+        # Only a text that could be another JSON type is looked at again.
+        typed = F.get(F.get(F.from_json(text, T.ArrayType(T.ArrayType(variants))), F.lit(0)), number)
+        fields = []
+        for f in EVENT_SCHEMA:
+            value = event[f.name]
+            if f.name in _TEXT_FIELDS:
+                value = F.when(~value.rlike(_MAYBE_NOT_TEXT), value).otherwise(
+                    F.when(value.isNotNull(), _string_value(typed[f.name]))
+                )
+            fields.append(value.alias(f.name))
+        return F.when(event.isNotNull(), F.struct(*fields))
+
+    def events_of(read: Column) -> Column:
+        whole = (F.size(read) == 2) & read[1].isNull() & read[0].isNotNull() & (is_array | (F.size(read[0]) == 1))
+        nothing = F.array(F.lit(None).cast(EVENT_SCHEMA))
+        return F.when(whole, F.transform(read[0], fields_of)).otherwise(nothing)
+
+    read = F.from_json(text, T.ArrayType(T.ArrayType(EVENT_SCHEMA)))
+    return F.transform(F.array(read), events_of)[0]
+
+
 def encode_event_json(*fields: str) -> Column:
     """One JSON object with every event field, nulls written explicitly."""
     names = fields or EVENT_FIELDS

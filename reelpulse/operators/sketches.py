@@ -10,30 +10,25 @@ chosen so that the allowed error is at least six standard errors.  Sketches
 are mergeable, so stored per-day sketches can be combined later with
 ``hll_union_agg``.
 
-Heavy hitters use mergeable Misra-Gries summaries: each input partition is
-summarised into at most ``capacity`` counters by a small pandas step, the
-summaries are added up per title with an ordinary aggregation, and the
-counters are lowered by the ``capacity + 1``-th largest sum.  Every estimate
-is then at most the true count and at least the true count minus
-``N / (capacity + 1)``.
+Heavy hitters use Spark's frequent-items sketch.  Its estimates are never
+below the true count, so no key above the threshold is missed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions import is_view
-from reelpulse.session import checkpoint_root
 
 # Sketch sizes (log2 of the register count): about 0.8% and 1.6% standard
 # error, for 5% and 10% allowed error.
 OVERVIEW_LG_K = 14
 PER_TITLE_LG_K = 12
+# A frequent-items sketch that tracks n keys is off by at most this share of the rows, divided by n.
+SKETCH_ERROR = 3.5
 # Lengths, in days, of the ranges that stored daily sketches are merged over.
 ROLLUP_DAYS = (1, 7, 28)
 
@@ -98,54 +93,19 @@ def distinct_over_ranges(sketches: DataFrame, spans: tuple[int, ...] = ROLLUP_DA
     )
 
 
-def _summarise(capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches of one key column.
-
-    Besides at most ``capacity`` counters, the summary holds one row with a
-    null key carrying the partition's number of rows, so the total needs no
-    second pass over the data.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["key"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                floor = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > floor] - floor
-        keys = pd.array(list(counters.index.astype("int64")) + [None], dtype="Int64")
-        yield pd.DataFrame({"key": keys, "count": list(counters.values.astype("int64")) + [rows]})
-
-    return summarise
-
-
 def heavy_hitters(keys: DataFrame, share: float = 0.01, error: float = 0.005) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with estimated counts.
 
-    ``keys`` has one non-null integer column ``key`` per occurrence.  Every
-    key with at least ``share * N`` rows is returned; none with fewer than
-    ``(share - error) * N``; each ``est`` is within ``error * N`` below the
-    true count.  Memory per task is bounded by the summary capacity.
+    ``keys`` has one non-null column ``key`` per occurrence.  Every key with
+    at least ``share * N`` rows is returned; none with fewer than
+    ``(share - error) * N``; each ``est`` is within ``error * N`` of the true
+    count.  The sketch is bounded in size, and so is what a task holds.
     """
-    capacity = math.ceil(1.0 / error) - 1
-    checkpoint_root(keys.sparkSession)
-    # The summaries are small (at most capacity + 1 rows per partition) and
-    # are read three times below, so they are checkpointed: one pass over
-    # the data in all.
-    summaries = (
-        keys.select(F.col("key").cast("bigint").alias("key"))
-        .mapInPandas(_summarise(capacity), "key bigint, count bigint")
-        .checkpoint()
-    )
-    total = summaries.where(F.col("key").isNull()).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    sums = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("count"))
-    top = sums.orderBy(F.desc("count")).limit(capacity + 1)
-    floor = top.agg(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0))).scalar()
-    estimates = sums.select("key", (F.col("count") - floor).alias("est"))
-    return estimates.where(F.col("est") >= F.lit(share - error) * total)
+    at_most = math.ceil(1.0 / (share - error))
+    tracked = max(at_most, math.ceil(4 * SKETCH_ERROR / error))  # off by a quarter of the allowed error at most
+    found = keys.agg(F.expr(f"approx_top_k(key, {at_most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = found.select("total", F.inline("top")).toDF("total", "key", "est")
+    return found.where(F.col("est") >= (share - 0.75 * error) * F.col("total")).select("key", "est")
 
 
 def heavy_hitter_movies(events: DataFrame, share: float = 0.01, error: float = 0.005) -> DataFrame:

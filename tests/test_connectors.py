@@ -49,6 +49,17 @@ def test_overwrite_replaces_rows_keeps_types_and_refuses_empty(spark, parquet_st
     assert got.schema == table_schema("batch_popular_movies")
 
 
+def test_failed_overwrite_leaves_the_old_rows(spark, parquet_store):
+    old = spark.createDataFrame([(1, 10)], "movie_id int, view_count bigint")
+    assert parquet_store.overwrite("batch_popular_movies", old)
+    failing = spark.range(4, numPartitions=2).selectExpr(
+        "cast(id AS int) AS movie_id", "if(id = 3, cast(raise_error('made to fail') AS bigint), id) AS view_count"
+    )
+    with pytest.raises(Exception, match="made to fail"):
+        parquet_store.overwrite("batch_popular_movies", failing, materialized=True)
+    assert [tuple(r) for r in parquet_store.read("batch_popular_movies").collect()] == [(1, 10)]
+
+
 def test_replayed_batch_does_not_duplicate_rows(spark, parquet_store):
     table = "stream_movie_views"
     parquet_store.declare([table])

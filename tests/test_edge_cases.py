@@ -41,6 +41,27 @@ def test_scan_keeps_broken_line_as_nulls(events):
     assert events.where(F.col("event_id").isNull()).count() == 1
 
 
+def test_scan_takes_whole_values_of_the_right_type_only(spark, tmp_path):
+    # Lines made up for this test, with the (event_id, user_id, event_type) that each gives.
+    lines = {
+        '{"event_id":1.50,"user_id":2,"event_type":1e3}': [("1.50", 2, "1e3")],
+        '{"event_id":true,"user_id":3,"event_type":"true"}': [(None, 3, "true")],
+        '{"event_id":{"a":1},"user_id":4,"event_type":"{x"}': [(None, 4, "{x")],
+        '{"event_id":[1],"user_id":"5","event_type":"\\"event_id\\":7"}': [(None, None, '"event_id":7')],
+        '{"event_id":"a","user_id":6} trailing': [(None, None, None)],
+        '{"event_id":"a"}{"event_id":"b"}': [(None, None, None)],
+        '{"event_id":"a"},{"event_id":"b"}': [(None, None, None)],
+        '[{"event_id":"a","user_id":7},{"event_id":false,"user_id":8}]': [("a", 7, None), (None, 8, None)],
+        '[{"event_id":"a"}] trailing': [(None, None, None)],
+        "[]": [],
+        "null": [(None, None, None)],
+        " \t": [],
+    }
+    (tmp_path / "part-0.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    found = read_history(spark, str(tmp_path)).select("event_id", "user_id", "event_type")
+    assert as_multiset(found.collect()) == as_multiset([row for rows in lines.values() for row in rows])
+
+
 def test_user_stats(events):
     got = batch_views.user_stats(events).collect()
     assert as_multiset(got) == as_multiset(
