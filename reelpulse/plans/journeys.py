@@ -9,8 +9,10 @@ from reelpulse.functions import parse_event_time
 from reelpulse.operators import journeys
 from reelpulse.operators.computed import with_computed
 from reelpulse.plans.history_reports import timed_events_sql
-from reelpulse.session import use_utc
-from reelpulse.sources.tables import read_table
+from reelpulse.session import scratch_path, use_utc
+from reelpulse.sources.tables import read_table, table_path
+from reelpulse.streaming import progress
+from reelpulse.streaming.speed_layer import BOUNDED_TRIGGER
 
 PLAYS = "playback_events"
 
@@ -29,6 +31,16 @@ def run_viewing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.viewing_sessions(_timed_plays(spark, tables_dir))
 
 
+def run_continue_watching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every viewer's started but unfinished titles, from the plays read as a stream."""
+    schema = read_table(use_utc(spark), tables_dir, PLAYS).schema
+    # A stream reads folders or patterns; as a pattern, the table can also be a single file.
+    events = spark.readStream.schema(schema).parquet(table_path(tables_dir, PLAYS) + "*")
+    log = scratch_path(spark, "progress")
+    progress.start_progress(events, log, scratch_path(spark, "checkpoints"), BOUNDED_TRIGGER).awaitTermination()
+    return progress.unfinished_titles(spark, log)
+
+
 # Expected-result SQL (DuckDB) stating what each report returns.
 
 TITLE_COMPLETION_FUNNEL_SQL = f"""
@@ -63,3 +75,13 @@ SELECT user_id, timezone('UTC', min(ts)) AS session_start, timezone('UTC', max(t
        count(*) AS events, count(DISTINCT movie_id) AS titles
 FROM numbered GROUP BY user_id, session
 """
+
+CONTINUE_WATCHING_SQL = f"""
+WITH {timed_events_sql(PLAYS, "timed_plays")},
+     plays AS (SELECT user_id, movie_id, max(ts) AS last_played FROM timed_plays
+               WHERE event_type IN ('view', 'pause', 'resume') AND user_id IS NOT NULL AND movie_id IS NOT NULL
+                 AND ts IS NOT NULL GROUP BY user_id, movie_id)
+SELECT user_id, movie_id, timezone('UTC', last_played) AS last_played FROM plays p
+WHERE NOT EXISTS (SELECT 1 FROM timed_plays t WHERE t.event_type = 'complete' AND t.user_id = p.user_id
+                    AND t.movie_id = p.movie_id AND t.ts >= p.last_played)
+"""
