@@ -1,6 +1,8 @@
 """Remove lines that equal, or nearly equal, an earlier line of the corpus.
 
-Nearly equal means an edit distance of one character.  Two such lines become
+Equal lines of any length are found by their hash.  Nearly equal means an
+edit distance of one character, in lines long enough that one character does
+not change what they say (``MIN_CHARS``).  Two such lines become
 equal when the edited place is cut out of both, so lines are cut and the
 hashes of what is left are matched.  Cuts go from coarse to fine: first half
 of the line, then a sixteenth, and only for lines that still match something
@@ -92,14 +94,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     ``docs`` has key, doc_id and text.  A line goes if an equal one, or one
     within one edit, stands earlier: in a document with a smaller id or
-    further up in the same one.  Lines under ``min_chars`` characters stay.
+    further up in the same one.  Lines under ``min_chars`` characters go only
+    if an equal one stands earlier, and stay if they are blank.
     """
     lines = docs.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(F.length("line") >= min_chars).withColumn("line_hash", F.xxhash64("line"))
+    is_long = F.length("line") >= min_chars
+    lines = lines.where(is_long | F.col("line").rlike(r"\S")).withColumn("line_hash", F.xxhash64("line"))
 
-    alike = _matched(lines, 2).select("line_hash").distinct()
+    long_lines = lines.where(is_long)
+    alike = _matched(long_lines, 2).select("line_hash").distinct()
     place = F.struct("doc_id", "key", "number")
-    candidates = lines.join(alike, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"), F.min(place).alias("first"))
+    candidates = long_lines.join(alike, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"), F.min(place).alias("first"))
     near = _near_earlier(stored(candidates, "similar-lines"))
 
     places = lines.select("line_hash", "doc_id", "key", "number")

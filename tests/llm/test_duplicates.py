@@ -23,13 +23,13 @@ def _within_one_edit(a: str, b: str) -> bool:
 
 def test_lines_match_a_comparison_of_all_pairs(spark):
     rng = random.Random(3)
-    starts = ["abcde fghij klmno pqrst", "a" * 24, "the quick brown fox jumps over it", "é" * 25, "short"]
+    starts = ["abcde fghij klmno pqrst", "a" * 24, "the quick brown fox jumps over it", "é" * 25, "short", "", " \t"]
     docs = []
     for i in range(120):
         lines = []
         for _ in range(rng.randint(0, 5)):
             line = rng.choice(starts)
-            for _ in range(rng.choice([0, 0, 1, 1, 2])):
+            for _ in range(rng.choice([0, 0, 1, 1, 2]) if line.strip() else 0):
                 at, char = rng.randrange(len(line)), rng.choice("abz é")
                 line = line[:at] + rng.choice([char + line[at + 1 :], line[at + 1 :], char + line[at:]])
             lines.append(line)
@@ -38,8 +38,9 @@ def test_lines_match_a_comparison_of_all_pairs(spark):
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
-            if len(line) >= linededup.MIN_CHARS:
-                repeated = any(_within_one_edit(line, other) for other in seen)
+            if line.strip():
+                near = [other for other in seen if min(len(line), len(other)) >= linededup.MIN_CHARS]
+                repeated = line in seen or any(_within_one_edit(line, other) for other in near)
                 seen.append(line)
                 if repeated:
                     continue
