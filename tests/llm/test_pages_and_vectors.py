@@ -67,3 +67,20 @@ def test_pipeline_stages_hand_on_documents(spark, sf_tiny):
     packed = corpus_pipeline.run(spark, sf_tiny)
     kept = {r["doc_id"] for r in packed.select("doc_id").collect()}
     assert 0.7 * docs.count() < len(kept) < docs.count()
+
+
+def _packed_ids(spark, folder, docs):
+    """The ids that reach packing, of made-up documents (doc_id, text, lang)."""
+    spark.createDataFrame(docs, "doc_id bigint, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return {r["doc_id"] for r in corpus_pipeline.run(spark, str(folder)).select("doc_id").collect()}
+
+
+def _page(i):
+    name = "abcdefghij"[i] * 4
+    return f"{name} menu\n\n{name} is the subject of this longer line about {name}\nback to {name}"
+
+
+def test_no_exact_copy_reaches_packing(spark, tmp_path):
+    docs = [(i + 10 * copy, _page(i), "en") for i in range(10) for copy in range(3)]
+    assert _packed_ids(spark, tmp_path, docs) == set(range(10))
