@@ -8,6 +8,7 @@ costs at most the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.llm import decontaminate, langid, linededup, nearcopies, packing
 from reelpulse.llm.groups import stored
@@ -15,8 +16,14 @@ from reelpulse.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
-    identify = langid.identified(spark, langid.train(docs.where(~langid.is_held_out())))
+    """Drop documents whose language can't be told: null texts and texts without a letter.
+
+    Texts with a letter also stay if no document has a language to learn from.
+    """
+    trees = langid.train(docs.where(~langid.is_held_out()))
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identify = langid.identified(spark, trees)
     return docs.where(identify("text")["lang_pred"] != langid.UNDETERMINED)
 
 

@@ -84,3 +84,8 @@ def _page(i):
 def test_no_exact_copy_reaches_packing(spark, tmp_path):
     docs = [(i + 10 * copy, _page(i), "en") for i in range(10) for copy in range(3)]
     assert _packed_ids(spark, tmp_path, docs) == set(range(10))
+
+
+def test_documents_without_languages_reach_packing(spark, tmp_path):
+    docs = [(i, _page(i), None) for i in range(10)] + [(10, None, None), (11, "12 + 3", None)]
+    assert _packed_ids(spark, tmp_path, docs) == set(range(10))
