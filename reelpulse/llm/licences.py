@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 #: Phrases that are always reported, wherever their words stand side by side.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+_CC_VERSION = r"(?: [1-4] [05])?(?: (?:international|unported|generic))?"
+_CC_ND = r"no ?deriv(?:ative)?s?(?: works)?"
+
 # Label, keyword, and the names a licence goes by, as patterns over lower-case words.
 LICENCES = [
-    ("mit", "mit", r"(?:the )?(?:mit|expat)"),
+    ("mit", "mit", r"(?:the )?mit"),
+    ("mit", "expat", r"(?:the )?expat"),
     ("mit-0", "mit", r"(?:the )?mit (?:no attribution|0)"),
     ("apache-1.1", "apache", r"apache(?: software)? (?:license )?(?:version )?1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? (?:license )?(?:version |v)?2(?: 0)?"),
@@ -68,15 +72,18 @@ LICENCES = [
     ("cc-by-nc", "cc by nc", r"cc by nc(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by", "creative commons", r"creative commons attribution(?: [1-4] [05])?"),
-    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike(?: [1-4] [05])?"),
-    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: [1-4] [05])?"),
+    ("cc-by", "creative commons", rf"creative commons attribution{_CC_VERSION}"),
+    ("cc-by-sa", "creative commons", rf"creative commons attribution share ?alike{_CC_VERSION}"),
+    ("cc-by-nd", "creative commons", rf"creative commons attribution {_CC_ND}{_CC_VERSION}"),
+    ("cc-by-nc", "creative commons", rf"creative commons attribution non ?commercial{_CC_VERSION}"),
+    ("cc-by-nc-sa", "creative commons", rf"creative commons attribution non ?commercial share ?alike{_CC_VERSION}"),
+    ("cc-by-nc-nd", "creative commons", rf"creative commons attribution non ?commercial {_CC_ND}{_CC_VERSION}"),
 ]
 
 # Priority (smaller wins), confidence, and the statement around a licence's name.
 STATEMENTS = [
     (1, 1.00, r"spdx license identifier {name}"),
-    (2, 0.95, r"(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
+    (2, 0.95, r"(?:licensed|released|distributed|published|available|provided) under (?:the |an? )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
     (3, 0.90, r"licen[cs]e {name}(?: licen[cs]e)?"),
     (4, 0.80, r"(?:{name} licen[cs]e|{name}(?<=licen[cs]e))(?: agreement)?"),
     (5, 0.70, r"(?:subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
@@ -90,6 +97,46 @@ NOTICES = [
 ]
 
 
+_GRANT = r"permission is hereby granted free of charge"
+_USE = r"permission to use copy modify and (?:or )?distribute this software"
+_FORMS = r"redistribution and use in source and binary forms"
+_GAP = rf"(?:(?! {_FORMS}).){{0,1500}}?"  # never reaches into the next text of this family
+_ENDORSE = r"endorse or promote products derived"
+_FREEDOM = r"the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public"
+_AS_PUBLISHED = r"general public license as published by the free software foundation (?:either )?version"
+
+# Sentences of the licence texts themselves: label, keyword, priority, pattern.
+# Texts that share sentences are told apart by the longer match or the smaller priority.
+TEXTS = [
+    ("mit", "hereby granted", 3, _GRANT),
+    ("mit-0", "hereby granted", 3, rf"{_GRANT} to any person obtaining a copy of this software .{{0,400}}? is furnished to do so the software is provided"),
+    ("bsl-1.0", "hereby granted", 3, rf"{_GRANT} to any person or organization obtaining a copy"),
+    ("ofl-1.1", "hereby granted", 3, rf"{_GRANT} to any person obtaining a copy of the font software"),
+    ("isc", "hereby granted", 3, rf"{_USE} for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "hereby granted", 3, rf"{_USE} for any purpose with or without fee is hereby granted the software is provided"),
+    ("postgresql", "hereby granted", 3, rf"{_USE} and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("openssl", "source and binary forms", 1, rf"{_FORMS}{_GAP} by the openssl project{_GAP} {_ENDORSE}"),
+    ("apache-1.1", "source and binary forms", 1, rf"{_FORMS}{_GAP} by the apache software foundation{_GAP} {_ENDORSE}"),
+    ("bsd-4-clause", "source and binary forms", 2, rf"{_FORMS}{_GAP} all advertising materials{_GAP} {_ENDORSE}"),
+    ("bsd-3-clause", "source and binary forms", 3, rf"{_FORMS}{_GAP} {_ENDORSE}"),
+    ("bsd-2-clause", "source and binary forms", 4, _FORMS),
+    ("apache-2.0", "hereby grants", 3, r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free"),
+    ("mpl-2.0", "hereby grants", 3, r"each contributor hereby grants you a world wide royalty free non exclusive license"),
+    ("gpl-2.0", "your freedom", 3, rf"{_FREEDOM} license is intended"),
+    ("lgpl-2.1", "your freedom", 3, rf"{_FREEDOM} licenses are intended"),
+    ("gpl-3.0", "free copyleft", 3, r"the gnu general public license is a free copyleft license"),
+    ("agpl-3.0", "free copyleft", 3, r"the gnu affero general public license is a free copyleft license"),
+    ("gpl-2.0", "as published by", 3, rf"gnu {_AS_PUBLISHED} 2"),
+    ("gpl-3.0", "as published by", 3, rf"gnu {_AS_PUBLISHED} 3"),
+    ("lgpl-2.1", "as published by", 3, rf"gnu lesser {_AS_PUBLISHED} 2 1"),
+    ("lgpl-3.0", "as published by", 3, rf"gnu lesser {_AS_PUBLISHED} 3"),
+    ("agpl-3.0", "as published by", 3, rf"gnu affero {_AS_PUBLISHED} 3"),
+    ("zlib", "plainly marked", 3, r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", 3, r"this is free and unencumbered software released into the public domain"),
+]
+_TEXT_CONFIDENCE = 0.90
+
+
 class Rule(NamedTuple):
     label: str
     keyword: bytes
@@ -99,18 +146,20 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """Every statement form for every licence name, then the notices, by priority."""
+    """Every statement form for every licence name, the licence texts and the notices, by priority."""
     made = [
         Rule(label, keyword.encode(), priority, confidence, re.compile(rf"(?<= ){form.replace('{name}', name)}(?= )".encode()))
         for label, keyword, name in LICENCES
         for priority, confidence, form in STATEMENTS
     ]
+    made += [Rule(t[0], t[1].encode(), t[2], _TEXT_CONFIDENCE, re.compile(rf"(?<= ){t[3]}(?= )".encode())) for t in TEXTS]
     made += [Rule(n[0], n[1].encode(), n[2], n[3], re.compile(rf"(?<= ){n[4]}(?= )".encode())) for n in NOTICES]
     return sorted(made, key=lambda rule: rule.priority)
 
 
 # Every rule's match contains one of these, so most texts need no further look.
 _HINTS = (b"licen", b" under ", b"rights reserved", b"public domain", b"proprietary", b"subject to", b"governed by", b" see ")
+_HINTS += tuple({text[1].encode() for text in TEXTS})
 _STRETCH = 256
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)

@@ -82,6 +82,34 @@ def test_rules_name_licences_and_drop_contained_matches(spark):
     assert len(found) == 10 and all(r["labels"] == "" and r["score"] == 0 for r in found)
 
 
+def test_licence_texts_without_a_name():
+    rules = licences.signature_rules()
+    labels = lambda text: licences.scan_text(text, rules)["labels"]
+    grant = "Permission is hereby granted, free of charge, to any person "
+    assert labels(grant + "obtaining a copy of this software") == "mit"
+    assert labels(grant + "or organization obtaining a copy of the software") == "bsl-1.0"
+    forms = "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+    endorse = "Neither the name of the owner may be used to endorse or promote products derived from this software. "
+    assert labels(forms) == "bsd-2-clause"
+    assert labels(forms + endorse) == "bsd-3-clause"
+    assert labels(forms + "All advertising materials must say so. " + endorse) == "bsd-4-clause"
+    assert labels(forms + forms + endorse) == "bsd-2-clause,bsd-3-clause"
+
+
+def test_other_names_of_licences():
+    rules = licences.signature_rules()
+    labels = lambda text: licences.scan_text(text, rules)["labels"]
+    assert labels("Licensed under the Expat License") == "mit"
+    for name, label in {
+        "Attribution": "cc-by",
+        "Attribution-NoDerivatives": "cc-by-nd",
+        "Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+        "Attribution-NonCommercial-NoDerivs": "cc-by-nc-nd",
+    }.items():
+        assert labels(f"Licensed under Creative Commons {name}.") == label
+        assert labels(f"Licensed under a Creative Commons {name} 4.0 International License.") == label
+
+
 def test_languages_of_held_out_documents(spark, sf_small):
     docs = read_table(spark, sf_small, "documents")
     truth = {r["doc_id"]: r["lang"] for r in docs.select("doc_id", "lang").collect()}
