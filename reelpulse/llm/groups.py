@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from reelpulse.session import scratch_path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it from there."""
+def stored_at(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new shared scratch folder; the stored rows, and the folder for whoever removes it."""
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it from there."""
+    return stored_at(df, purpose)[0]
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.llm import decontaminate, langid, licences, linededup, nearcopies, neighbours, packing, quality, repeats, warc
+from reelpulse.llm import decontaminate, langid, licences, linededup, nearcopies, neighbours, packing, quality, repeats
+from reelpulse.llm import spellings, toxicity, vectorcodes, warc
 from reelpulse.sources.tables import read_table
 
 
@@ -60,3 +61,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The nearest neighbours of every twentieth embedding among all others."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest(spark, vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, from a grammar of insults and threats."""
+    return toxicity.score_toxicity(spark, read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of eight codebook entries, with the error it leaves."""
+    return vectorcodes.encode_vectors(spark, read_table(spark, root, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents with the frequent word that each rare variant stands for."""
+    return spellings.group_spellings(spark, read_table(spark, root, "documents"))
