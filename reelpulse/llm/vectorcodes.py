@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm.groups import stored, stored_at
-from reelpulse.sources.serving import remove_own_folder
+from reelpulse.sources.files import remove_own_folder
 
 PARTS = 8
 ENTRIES = 16

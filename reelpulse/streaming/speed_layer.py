@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpulse.functions import parse_event_time
 from reelpulse.operators import versions, windows
 from reelpulse.operators.computed import with_computed
+from reelpulse.sources.files import path_exists
 from reelpulse.sources.messages import Topic, decode_messages, read_topic_stream
 from reelpulse.sources.serving import ServingStore
 
@@ -106,7 +107,13 @@ def start_speed_view(
 
     ``state_partitions`` (default: the cluster's parallelism) fixes how the
     window state is partitioned for the life of the checkpoint.
+
+    A new checkpoint counts its batches from 0 again.  On a table that has
+    rows those of the earlier stream would win, so that is refused.
     """
+    checkpoint = f"{checkpoint_root.rstrip('/')}/{table}"
+    if not path_exists(events.sparkSession, checkpoint) and not store.read(table).isEmpty():
+        raise ValueError(f"{table} has rows of another stream: go on from its checkpoint, or start with an empty table")
     aggregated = speed_view(events, table, lateness, processing_time)
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +122,7 @@ def start_speed_view(
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(append)
-        .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{table}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or LIVE_TRIGGER))
     )
     spark = events.sparkSession
