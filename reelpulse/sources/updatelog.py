@@ -94,21 +94,35 @@ class UpdateLog:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
+    def _segments(self) -> list[int]:
+        names = child_names(self.spark, f"{self.path}/log")
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{SEGMENT}="))
+
+    def _newest_batch(self) -> int:
+        """The greatest batch id that was appended; -1 for an empty log."""
+        for segment in self._segments()[-1:]:
+            batches = child_names(self.spark, f"{self.path}/log/{SEGMENT}={segment}")
+            return max(int(n.split("=")[1]) for n in batches if n.startswith(f"{BATCH}="))
+        return -1
+
     def _appended(self, after: int) -> DataFrame:
         """Rows of the batches behind ``after``, from the segments that can hold them."""
         first = (after + 1) // SEGMENT_BATCHES
-        segments = [n for n in child_names(self.spark, f"{self.path}/log") if n.startswith(f"{SEGMENT}=")]
-        live = [f"{self.path}/log/{n}" for n in segments if int(n.split("=")[1]) >= first]
+        live = [f"{self.path}/log/{SEGMENT}={n}" for n in self._segments() if n >= first]
         if not live:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(SEGMENT, T.LongType())]))
         found = reader.option("basePath", f"{self.path}/log").parquet(*live)
         return found.where(F.col(BATCH) > after).select(*self.schema.fieldNames())
 
-    def _read(self, state: dict) -> DataFrame:
-        stored = [*state.get("days", {}).values(), *([state["recent"]] if state.get("recent") else [])]
+    def _versions(self, state: dict) -> DataFrame:
+        """Every row of the batches that are not collapsed yet."""
         appended = self._appended(state.get("stored_until", -1))
-        return self._folders(stored).unionByName(appended) if stored else appended
+        return self._folders([state["recent"]]).unionByName(appended) if state.get("recent") else appended
+
+    def _read(self, state: dict) -> DataFrame:
+        versions, days = self._versions(state), list(state.get("days", {}).values())
+        return self._folders(days).unionByName(versions) if days else versions
 
     # -- compaction -----------------------------------------------------------
     def compact(self, keep: int = KEEP_BATCHES) -> bool:
@@ -118,18 +132,19 @@ class UpdateLog:
         batch stays in its folder, since the stream may still replay it.
         """
         number, state = self._generations.newest()
-        greatest = self._read(state).agg(F.max(BATCH)).first()[0]
         old_before, stored_before = state.get("old_until", -1), state.get("stored_until", -1)
-        if greatest is None:
-            return False
+        greatest = self._newest_batch()
         old_until, stored_until = max(greatest - keep, old_before), max(greatest - 1, greatest - keep)
-        if old_until <= old_before and stored_until <= stored_before:
+        if greatest < 0 or (old_until <= old_before and stored_until <= stored_before):
             return False
         made = f"compacted/{uuid.uuid4().hex[:12]}"
         try:
-            days = self._collapse_old(state, old_before, old_until, made)
-            recent = self._read(state).where((F.col(BATCH) > old_until) & (F.col(BATCH) <= stored_until))
-            recent.coalesce(max(1, self.spark.sparkContext.defaultParallelism)).write.parquet(f"{self.path}/{made}/recent")
+            # The many small files are read once.
+            self._versions(state).where(F.col(BATCH) <= stored_until).write.parquet(f"{self.path}/{made}/versions")
+            versions = self._folders([f"{made}/versions"])
+            days = self._collapse(versions.where(F.col(BATCH) <= old_until), state.get("days", {}), made)
+            versions.where(F.col(BATCH) > old_until).write.parquet(f"{self.path}/{made}/recent")
+            remove_own_folder(self.spark, f"{self.path}/{made}/versions")
             new = {"old_until": old_until, "stored_until": stored_until, "days": state.get("days", {}) | days, "recent": f"{made}/recent"}
             self._generations.commit(number, new)
         except BaseException:
@@ -137,15 +152,12 @@ class UpdateLog:
             raise
         return True
 
-    def _collapse_old(self, state: dict, before: int, until: int, made: str) -> dict[str, str]:
-        """Write the latest versions for all days that batches in (before, until] touch; day -> folder."""
-        turned_old = self._read(state).where((F.col(BATCH) > before) & (F.col(BATCH) <= until)).withColumn(DAY, self.part())
-        touched = [r[0] for r in turned_old.select(DAY).distinct().collect()]
+    def _collapse(self, turned_old: DataFrame, known: dict[str, str], made: str) -> dict[str, str]:
+        """Write the latest versions for all days that rows ``turned_old`` touch; day -> folder."""
+        touched = [r[0] for r in turned_old.select(self.part()).distinct().collect()]
         if not touched:
             return {}
-        known = state.get("days", {})
-        earlier = self._folders([known[d] for d in touched if d in known]).withColumn(DAY, self.part())
-        rows = earlier.unionByName(turned_old).select(*self.schema.fieldNames())
+        rows = self._folders([known[d] for d in touched if d in known]).unionByName(turned_old)
         latest = self.collapse(rows) if self.collapse else latest_versions(rows, self.keys)
         latest = latest.select(*self.schema.fieldNames()).withColumn(DAY, self.part())
         latest.hint("rebalance", DAY).sortWithinPartitions(DAY, *self.keys).write.partitionBy(DAY).parquet(f"{self.path}/{made}/old")
@@ -155,8 +167,7 @@ class UpdateLog:
         """Folders of the log that the newest generation no longer reads."""
         _, state = self._generations.newest()
         stored_until = state.get("stored_until", -1)
-        segments = [n for n in child_names(self.spark, f"{self.path}/log") if n.startswith(f"{SEGMENT}=")]
-        dead = [f"{self.path}/log/{n}" for n in segments if (int(n.split("=")[1]) + 1) * SEGMENT_BATCHES - 1 <= stored_until]
+        dead = [f"{self.path}/log/{SEGMENT}={n}" for n in self._segments() if (n + 1) * SEGMENT_BATCHES - 1 <= stored_until]
         live = [*state.get("days", {}).values(), state.get("recent") or ""]
         made = [f"compacted/{n}" for n in child_names(self.spark, f"{self.path}/compacted")]
         return dead + [f"{self.path}/{m}" for m in made if not any(f.startswith(f"{m}/") for f in live)]

@@ -132,3 +132,34 @@ def test_adhoc_sql_over_the_serving_tables(spark, sf_small):
             assert rating_count == rated.loc[movie_id, "count"]
         if movie_id is not None:
             assert recent_count == recent_views.get(movie_id, 0)
+
+
+def test_replayed_jdbc_batch_replaces_its_rows(spark):
+    # An embedded in-memory database, private to this process.
+    store = ServingStore(
+        spark,
+        jdbc_url="jdbc:derby:memory:replaytest;create=true",
+        jdbc_options={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        staging_root=scratch_path(spark, "jdbc-staging"),
+    )
+    table = "stream_movie_views"
+    store.declare([table])
+    rows = spark.sql("SELECT timestamp '2026-03-02 10:00' window_start, timestamp '2026-03-02 10:01' window_end, 1 movie_id, 3L view_count")
+    for batch_id in (5, 5, 6):
+        store.append_batch(table, rows, batch_id)
+    assert sorted(r.batch_id for r in store.read(table).collect()) == [5, 6]
+
+
+def test_new_checkpoint_on_a_table_with_rows_is_refused(spark, parquet_store):
+    from reelpulse.schema import MESSAGE_SCHEMA
+    from reelpulse.streaming.speed_layer import start_speed_view, timed_events
+
+    table = "stream_movie_views"
+    parquet_store.declare([table])
+    rows = spark.sql("SELECT timestamp '2026-03-02 10:00' window_start, timestamp '2026-03-02 10:01' window_end, 1 movie_id, 3L view_count")
+    parquet_store.append_batch(table, rows, 7)
+    feed = scratch_path(spark, "feed")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(feed)
+    events = timed_events(spark.readStream.schema(MESSAGE_SCHEMA).parquet(feed))
+    with pytest.raises(ValueError, match="another stream"):
+        start_speed_view(events, table, parquet_store, scratch_path(spark, "checkpoints"))
