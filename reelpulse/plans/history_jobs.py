@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import batch_views, sketches
-from reelpulse.plans.batch_refresh import refresh_batch_views, table_summary, write_batch_views
+from reelpulse.operators.versions import latest_versions
+from reelpulse.plans.batch_refresh import refresh_batch_views, table_summary
+from reelpulse.plans.history_reports import HOURLY_ACTIVITY_SQL, MOVIE_POPULARITY_SQL, RATING_STATS_SQL, USER_STATS_SQL
 from reelpulse.session import scratch_path, use_utc
 from reelpulse.sources import history
+from reelpulse.sources.catalog import ServingCatalog
 from reelpulse.sources.messages import Topic, encode_messages, publish, read_topic
-from reelpulse.sources.serving import BATCH_TABLES, ServingStore, conform
+from reelpulse.sources.serving import ServingStore
 from reelpulse.sources.tables import read_table
+from reelpulse.streaming.speed_layer import SPEED_VIEWS, speed_view, timed_events
 
 EVENTS = "view_events"
 
@@ -86,53 +90,62 @@ def run_serving_overwrite(spark: SparkSession, tables_dir: str, store: ServingSt
 # with their rating statistics, and whether each is trending in the newest
 # hour of the speed layer.
 ADHOC_SQL = """
-WITH current_views AS (
-  SELECT window_start, movie_id, max_by(view_count, batch_id) AS view_count
-  FROM stream_movie_views GROUP BY window_start, movie_id
-), recent AS (
+WITH recent AS (
   SELECT movie_id, sum(view_count) AS recent_views
-  FROM current_views
-  WHERE window_start > (SELECT max(window_start) FROM current_views) - INTERVAL 1 HOUR
+  FROM serving.stream_movie_views
+  WHERE window_start > (SELECT max(window_start) FROM serving.stream_movie_views) - INTERVAL 1 HOUR
   GROUP BY movie_id
 )
 SELECT p.movie_id, p.view_count, r.avg_rating, r.rating_count, coalesce(t.recent_views, 0) AS recent_views
-FROM batch_popular_movies p
-LEFT JOIN batch_ratings_stats r ON p.movie_id <=> r.movie_id
+FROM serving.batch_popular_movies p
+LEFT JOIN serving.batch_ratings_stats r ON p.movie_id <=> r.movie_id
 LEFT JOIN recent t ON p.movie_id <=> t.movie_id
 ORDER BY p.view_count DESC, p.movie_id ASC NULLS LAST
 LIMIT :k
 """
 
-
-# Speed tables served straight from stored update logs of the same layout.
+# Speed tables served from stored update logs of the same layout.
 SPEED_LOGS = {"stream_movie_views": "view_count_log", "stream_ratings": "rating_log"}
 
 
-def serving_store_from_tables(spark: SparkSession, tables_dir: str, store: ServingStore) -> ServingStore:
-    """Fill a store's batch tables with views of the typed history."""
-    write_batch_views(spark, read_table(spark, tables_dir, EVENTS), store)
-    return store
+def batch_rows(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The rows of each batch table over the typed history."""
+    events = read_table(spark, tables_dir, EVENTS)
+    return {
+        "batch_user_stats": batch_views.user_stats(events),
+        "batch_popular_movies": batch_views.movie_popularity(events),
+        "batch_ratings_stats": batch_views.rating_stats(events),
+        "batch_hourly_stats": batch_views.hourly_activity(events),
+    }
+
+
+def run_serving_catalog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Declare the serving database, fill its eight tables from history and topic, and describe every column."""
+    catalog = ServingCatalog(use_utc(spark), root)
+    catalog.declare()
+    live = timed_events(read_table(spark, tables_dir, "event_messages"))
+    speed = {table: speed_view(live, table) for table in SPEED_VIEWS}
+    for table, rows in (batch_rows(spark, tables_dir) | speed).items():
+        catalog.fill(table, rows)
+    return catalog.describe()
 
 
 def run_adhoc_serving_sql(
     spark: SparkSession, tables_dir: str, sql: str = ADHOC_SQL, args: dict | None = None
 ) -> DataFrame:
-    """Run analyst SQL against the batch tables and the stored speed logs.
+    """Run analyst SQL against the tables of the serving database.
 
-    Batch tables are refreshed from the typed history into a store; the
-    speed tables are the stored update logs, exposed under their table
-    names.
+    The batch tables are made from the typed history, and two speed tables
+    from their stored logs; the other speed tables need not exist.
     """
-    use_utc(spark)
-    store = serving_store_from_tables(spark, tables_dir, ServingStore(spark, root=scratch_path(spark, "serving")))
-    store.register_views(BATCH_TABLES)
-    for name, log in SPEED_LOGS.items():
-        conform(read_table(spark, tables_dir, log), name).createOrReplaceTempView(name)
+    catalog = ServingCatalog(use_utc(spark))
+    current = {table: latest_versions(read_table(spark, tables_dir, log)) for table, log in SPEED_LOGS.items()}
+    for table, rows in (batch_rows(spark, tables_dir) | current).items():
+        catalog.declare([table])
+        catalog.fill(table, rows)
     return spark.sql(sql, args=args if args is not None else {"k": 20})
 
 
-
-
 # Expected-result SQL (DuckDB, over the tables registered as views) stating what
 # the jobs return; tests compare the jobs with it.
 
@@ -143,3 +156,24 @@ HISTORY_LANDING_SQL = "SELECT * FROM view_events"
 SERVING_OVERWRITE_SQL = """
 SELECT movie_id, count(*) AS view_count FROM view_events WHERE event_type = 'view' GROUP BY movie_id
 """
+
+_CATALOG_TABLES = [
+    # Table, its rows, sorted columns, and name and type of each column.
+    ("batch_user_stats", USER_STATS_SQL, ["user_id"], "user_id int, total_events bigint, movies_watched bigint, avg_duration double"),
+    ("batch_popular_movies", MOVIE_POPULARITY_SQL, ["movie_id"], "movie_id int, view_count bigint"),
+    ("batch_ratings_stats", RATING_STATS_SQL, ["movie_id"], "movie_id int, avg_rating double, rating_count bigint"),
+    ("batch_hourly_stats", HOURLY_ACTIVITY_SQL, ["hour"], "hour int, event_count bigint"),
+]
+
+
+def described_sql(table: str, rows: str, key: list[str], columns: str) -> str:
+    """What the catalog says of each column of ``table``, given the SQL of its rows."""
+    named = [column.split() for column in columns.split(", ")]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, {i} AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+        f"{key.index(name) + 1 if name in key else 'CAST(NULL AS INT)'} AS sort_position, count({name}) AS non_null FROM ({rows})"
+        for i, (name, kind) in enumerate(named, 1)
+    )
+
+
+BATCH_CATALOG_SQL = "\nUNION ALL\n".join(described_sql(*table) for table in _CATALOG_TABLES)

@@ -77,10 +77,13 @@ class UpdateLog:
         """Add one micro-batch; the same batch again replaces itself."""
         self.append_all(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
 
-    def append_all(self, stamped: DataFrame) -> None:
-        """Add rows that carry their ``batch_id``, each batch as a whole."""
+    def append_all(self, stamped: DataFrame, may_repeat: bool = True) -> None:
+        """Add rows that carry their ``batch_id``, each batch as a whole.
+
+        A first load of many batches is faster where none ``may_repeat``.
+        """
         placed = stamped.withColumn(SEGMENT, F.floor(F.col(BATCH) / SEGMENT_BATCHES).cast("bigint"))
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = placed.write.mode("overwrite" if may_repeat else "append").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(SEGMENT, BATCH).parquet(f"{self.path}/log")
 
     # -- readers ------------------------------------------------------------
