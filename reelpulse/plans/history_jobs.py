@@ -7,12 +7,15 @@ reflects what a later reader sees.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.operators import batch_views, sketches
+from reelpulse.operators import batch_views, dailysummaries, sketches
 from reelpulse.operators.versions import latest_versions
 from reelpulse.plans.batch_refresh import refresh_batch_views, table_summary
 from reelpulse.plans.history_reports import HOURLY_ACTIVITY_SQL, MOVIE_POPULARITY_SQL, RATING_STATS_SQL, USER_STATS_SQL
+from reelpulse.plans.history_reports import timed_events_sql
 from reelpulse.session import scratch_path, use_utc
 from reelpulse.sources import history
 from reelpulse.sources.catalog import ServingCatalog
@@ -55,6 +58,29 @@ def run_daily_sketch_rollup(
     return sketches.distinct_over_ranges(sketches.read_daily_sketches(spark, target), spans)
 
 
+def run_exact_daily_viewers(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Store each day's set of viewers; exact daily, weekly and monthly viewers from the stored sets."""
+    target = table_path or scratch_path(spark, "viewer-sets")
+    events = history.with_event_date(read_table(use_utc(spark), tables_dir, EVENTS))
+    sketches.store_daily_sketches(dailysummaries.daily_viewer_sets(events), target)
+    return dailysummaries.active_viewers(dailysummaries.read_summaries(spark, target, dailysummaries.VIEWER_SETS))
+
+
+def run_duration_quantiles(
+    spark: SparkSession,
+    tables_dir: str,
+    last: date = date(2026, 3, 29),
+    spans: tuple[int, ...] = (dailysummaries.WEEK, dailysummaries.MONTH),
+    table_path: str | None = None,
+) -> DataFrame:
+    """Store each day's play durations per title as sketches; median and 95th percentile of day ranges from them."""
+    target = table_path or scratch_path(spark, "daily-durations")
+    events = history.with_event_date(read_table(use_utc(spark), tables_dir, EVENTS))
+    sketches.store_daily_sketches(dailysummaries.daily_durations(events), target)
+    stored = dailysummaries.read_summaries(spark, target, dailysummaries.DURATIONS)
+    return dailysummaries.duration_quantiles(stored, last, spans)
+
+
 def batch_refresh(spark: SparkSession, history_path: str, store: ServingStore | None = None) -> DataFrame:
     """Replace the four batch views from the history; one summary row per written table."""
     use_utc(spark)
@@ -177,3 +203,17 @@ def described_sql(table: str, rows: str, key: list[str], columns: str) -> str:
 
 
 BATCH_CATALOG_SQL = "\nUNION ALL\n".join(described_sql(*table) for table in _CATALOG_TABLES)
+
+EXACT_DAILY_VIEWERS_SQL = f"""
+WITH {timed_events_sql("view_events")},
+     seen AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM timed_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+     firsts AS (SELECT user_id, min(day) AS first_day FROM seen GROUP BY user_id),
+     days AS (SELECT DISTINCT day FROM seen)
+SELECT d.day, count(DISTINCT s.user_id) FILTER (s.day = d.day) AS viewers_1,
+       count(DISTINCT s.user_id) FILTER (s.day > d.day - 7) AS viewers_7, count(DISTINCT s.user_id) AS viewers_28,
+       count(DISTINCT s.user_id) FILTER (f.first_day = d.day) AS new_viewers,
+       count(DISTINCT s.user_id) FILTER (s.day > d.day - 7 AND EXISTS (
+         SELECT 1 FROM seen e WHERE e.user_id = s.user_id AND e.day <= d.day - 7 AND e.day > d.day - 14)) AS kept_viewers
+FROM days d JOIN seen s ON s.day <= d.day AND s.day > d.day - 28 JOIN firsts f ON f.user_id = s.user_id
+GROUP BY d.day
+"""
