@@ -19,9 +19,9 @@ from reelpulse.functions import parse_event_time
 from reelpulse.operators import trailing
 from reelpulse.operators.leaderboards import DEFAULT_K
 from reelpulse.session import scratch_path, use_utc
-from reelpulse.sources.messages import Topic, decode_messages, read_topic
+from reelpulse.sources.messages import Topic, decode_messages, read_topic, read_topic_stream
 from reelpulse.sources.serving import ServingStore
-from reelpulse.streaming import archive, speed_layer, upsert
+from reelpulse.streaming import archive, completion, redelivery, speed_layer, upsert
 from reelpulse.streaming.speed_layer import BOUNDED_TRIGGER
 
 
@@ -122,3 +122,23 @@ def run_upserts(spark: SparkSession, changes: DataFrame, path: str, checkpoint:
     if query.exception() is not None:
         raise query.exception()
     return upsert.read_upserted(spark, path)
+
+
+def run_redelivery_free_views(
+    spark: SparkSession, topic: Topic, path: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Views per title and minute over the topic, each message counted once."""
+    path, checkpoint = path or scratch_path(spark, "views"), checkpoint or scratch_path(spark, "checkpoints")
+    messages = read_topic_stream(use_utc(spark), topic)
+    redelivery.start_view_counts(messages, path, checkpoint, BOUNDED_TRIGGER).awaitTermination()
+    return redelivery.view_counts(spark, path)
+
+
+def run_time_to_finish(
+    spark: SparkSession, events: DataFrame, path: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The time from start to finish of every title finished in the stream ``events``."""
+    use_utc(spark)
+    path, checkpoint = path or scratch_path(spark, "completions"), checkpoint or scratch_path(spark, "checkpoints")
+    completion.start_completion_times(events, path, checkpoint, BOUNDED_TRIGGER).awaitTermination()
+    return completion.completion_times(spark, path)

@@ -77,7 +77,7 @@ def default_state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _start_with_state_partitions(spark: SparkSession, partitions: int, start: Callable[[], StreamingQuery]):
+def start_with_state_partitions(spark: SparkSession, partitions: int, start: Callable[[], StreamingQuery]):
     """Start a stateful query with ``partitions`` state partitions.
 
     A stateful query takes its partition count from the session when its
@@ -127,7 +127,7 @@ def start_speed_view(
     )
     spark = events.sparkSession
     partitions = state_partitions or default_state_partitions(spark)
-    return _start_with_state_partitions(spark, partitions, writer.start)
+    return start_with_state_partitions(spark, partitions, writer.start)
 
 
 def start_speed_layer(
