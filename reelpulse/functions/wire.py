@@ -35,6 +35,19 @@ def _string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def _end_mark(text: Column) -> Column:
+    """An event to put behind a JSON text, to see that the text is read to its end.
+
+    The parser stops at the end of the first value, and a broken text may
+    close a bracket put around it.  No text holds its own hash by chance.
+    """
+    return F.concat(F.lit('{"event_id":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
+
+
+def _is_end_mark(event: Column, text: Column) -> Column:
+    return F.coalesce(event["event_id"].cast("string") == F.xxhash64(text).cast("string"), F.lit(False))
+
+
 def decode_event_json(payload: Column | str) -> Column:
     """Parse a binary or text JSON payload into the event struct.
 
@@ -45,10 +58,8 @@ def decode_event_json(payload: Column | str) -> Column:
     """
     col = F.col(payload) if isinstance(payload, str) else payload
     text = col.cast("string")
-    # The parser stops at the end of the first value.  As an element between
-    # brackets, with a null behind it, the payload is read to its end.
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), _ELEMENTS)
-    single = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 2) & e[1].isNull(), e[0]))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]")), _ELEMENTS)
+    single = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 2) & _is_end_mark(e[1], text), e[0]))
 
     def event(found: Column) -> Column:
         fields = [_string_value(found[f.name]) if f.dataType == T.StringType() else found[f.name] for f in EVENT_SCHEMA]
@@ -67,7 +78,8 @@ def decode_history_line(line: Column | str) -> Column:
     """
     col = F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
     is_array = F.ltrim(col).startswith("[")
-    text = F.concat(F.lit("["), F.when(is_array, col).otherwise(F.concat(F.lit("["), col, F.lit("]"))), F.lit(",null]"))
+    listed = F.when(is_array, col).otherwise(F.concat(F.lit("["), col, F.lit("]")))
+    text = F.concat(F.lit("["), listed, F.lit(",["), _end_mark(col), F.lit("]]"))
     variants = T.StructType([T.StructField(name, T.VariantType()) for name in _TEXT_FIELDS])
 
     def fields_of(event: Column, number: Column) -> Column:
@@ -84,7 +96,8 @@ def decode_history_line(line: Column | str) -> Column:
         return F.when(event.isNotNull(), F.struct(*fields))
 
     def events_of(read: Column) -> Column:
-        whole = (F.size(read) == 2) & read[1].isNull() & read[0].isNotNull() & (is_array | (F.size(read[0]) == 1))
+        ended = (F.size(read) == 2) & _is_end_mark(F.get(read[1], F.lit(0)), col)
+        whole = ended & read[0].isNotNull() & (is_array | (F.size(read[0]) == 1))
         nothing = F.array(F.lit(None).cast(EVENT_SCHEMA))
         return F.when(whole, F.transform(read[0], fields_of)).otherwise(nothing)
 

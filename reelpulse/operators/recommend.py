@@ -81,10 +81,12 @@ def fit_baseline(train: DataFrame, title_shrink: float, viewer_shrink: float) ->
     return BaselinePredictor(mean, titles, _viewer_bias(train, mean, titles, viewer_shrink))
 
 
-def _validation_errors(validation: DataFrame, predicted: dict[float, Column]) -> dict[float, float]:
+def _least_error(validation: DataFrame, predicted: dict[float, Column]) -> float:
+    """The shrinkage with the least squared error; the smallest of all if there is nothing to validate on."""
     row = validation.agg(*[F.avg((F.col("rating") - p) ** 2).alias(str(i)) for i, p in enumerate(predicted.values())])
     values = row.collect()[0]
-    return {shrink: values[i] for i, shrink in enumerate(predicted)}
+    errors = {shrink: values[i] for i, shrink in enumerate(predicted) if values[i] is not None}
+    return min(errors, key=errors.get) if errors else min(predicted)
 
 
 def choose_shrinkage(train: DataFrame) -> tuple[float, float]:
@@ -99,8 +101,7 @@ def choose_shrinkage(train: DataFrame) -> tuple[float, float]:
         k: F.least(F.greatest(mean + F.coalesce(F.col("s") / (F.col("n") + k), F.lit(0.0)), F.lit(1.0)), F.lit(5.0))
         for k in ITEM_SHRINK_GRID
     }
-    errors = _validation_errors(scored, per_title)
-    title_shrink = min(errors, key=errors.get)
+    title_shrink = _least_error(scored, per_title)
     titles = _title_bias(fit, mean, title_shrink)
     residual = fit.join(titles, "movie_id", "left").select(
         "user_id", (F.col("rating") - mean - F.coalesce(F.col("title_bias"), F.lit(0.0))).alias("r")
@@ -112,8 +113,7 @@ def choose_shrinkage(train: DataFrame) -> tuple[float, float]:
         k: F.least(F.greatest(base + F.coalesce(F.col("vs") / (F.col("vn") + k), F.lit(0.0)), F.lit(1.0)), F.lit(5.0))
         for k in USER_SHRINK_GRID
     }
-    errors = _validation_errors(scored, per_viewer)
-    return title_shrink, min(errors, key=errors.get)
+    return title_shrink, _least_error(scored, per_viewer)
 
 
 def rating_model(events: DataFrame) -> DataFrame:

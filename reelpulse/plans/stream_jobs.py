@@ -121,7 +121,7 @@ def run_upserts(spark: SparkSession, changes: DataFrame, path: str, checkpoint:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return upsert.read_upserted(spark, path)
+    return upsert.read_upserted(spark, path, changes.schema)
 
 
 def run_redelivery_free_views(

@@ -5,9 +5,8 @@ Each micro-batch of the change feed is merged into the current table: new
 strictly newer batch id, so replays and out-of-order batches change nothing.
 The table is partitioned by the UTC day of the window, and a batch rewrites
 only the days it touches (dynamic partition overwrite), so the cost of a
-merge follows the batch, not the table.  The merged rows are checkpointed
-to the shared checkpoint folder before being written back, which cuts the
-lineage to the partitions being replaced.
+merge follows the batch, not the table.  The merged rows are staged in
+the shared checkpoint folder before they replace the partitions they come from.
 """
 
 from __future__ import annotations
@@ -16,12 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions import utc_date
 from reelpulse.operators.versions import WINDOW_KEYS, upsert_versions
-from reelpulse.session import checkpoint_root
-from reelpulse.sources.serving import path_exists
+from reelpulse.session import scratch_path
+from reelpulse.sources.files import path_exists, remove_own_folder
 from reelpulse.streaming.speed_layer import LIVE_TRIGGER
 
 DAY = "window_day"
@@ -36,17 +36,15 @@ def merge_into(
     if not days:
         return
     if path_exists(spark, path):
-        current = spark.read.parquet(path).where(F.col(DAY).isin(days)).select(*dated.columns)
+        current = spark.read.schema(dated.schema).parquet(path).where(F.col(DAY).isin(days)).select(*dated.columns)
     else:
         current = spark.createDataFrame([], dated.schema)
-    checkpoint_root(spark)
-    merged = upsert_versions(current, dated, keys, version).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
+    staging = scratch_path(spark, "upsert")
+    upsert_versions(current, dated, keys, version).write.parquet(staging)
+    merged = spark.read.schema(dated.schema).parquet(staging)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+    # Only now: if the write fails, the staged copy is all there is of the days being replaced.
+    remove_own_folder(spark, staging)
 
 
 def start_upsert(
@@ -65,5 +63,9 @@ def start_upsert(
     )
 
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(DAY)
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows, of the change log's ``schema``; none before the first change."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(DAY, T.DateType())])).parquet(path)
+    return stored.select(*schema.fieldNames())

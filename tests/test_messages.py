@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from reelpulse.schema import MESSAGE_SCHEMA
+from reelpulse.sources.history import decode_lines
 from reelpulse.sources.messages import decode_messages
 
 GOOD = b'{"event_id":"e1","user_id":7,"movie_id":101,"event_type":"view","timestamp":"2026-03-02T10:00:00","duration":30,"rating":null}'
@@ -28,6 +29,9 @@ PAYLOADS = {
     16: b" " + GOOD + b"\r\n",
     17: b'{"event_id":7,"event_type":true,"timestamp":{"a":1},"rating":4}',
     18: b'{"event_id":"7","event_type":"true","timestamp":"{}","rating":4}',
+    19: b'{"event_id":"a"},null]',
+    20: b'{"event_id":"a"},null]}',
+    21: b'{"event_id":"a"},{"event_id":"b"}]',
     10: '{"event_id":"ｖｉｅｗ","event_type":"view "}'.encode(),
 }
 
@@ -43,10 +47,18 @@ def test_each_message_gives_one_row_and_broken_ones_are_null(spark):
     assert values[0] == full
     assert values[1] == full
     assert values[2] == ("e2", None, None, " VIEW\t", "x", None, 4)
-    for broken in (3, 4, 5, 6, 7, 8, 9, 11, 12, 13, 14, 15):
+    for broken in (3, 4, 5, 6, 7, 8, 9, 11, 12, 13, 14, 15, 19, 20, 21):
         assert values[broken] == (None,) * 7, broken
     assert values[16] == full
     assert values[17] == (None,) * 6 + (4,)
     assert values[18] == ("7", None, None, "true", "{}", None, 4)
     assert values[10] == ("ｖｉｅｗ", None, None, "view ", None, None, None)
     assert all(r.broker_timestamp == broker for r in got.values())
+
+
+def test_history_lines_that_close_a_bracket_of_their_own_are_null(spark):
+    lines = ['{"event_id":"a"}],null]', '[{"event_id":"a"}],null]', '[{"event_id":"a"}],[{"event_id":"b"}]]', '{"event_id":"a"},null']
+    events = decode_lines(spark.createDataFrame([(line,) for line in lines], "value string"))
+    assert [tuple(r) for r in events.collect()] == [(None,) * 7] * len(lines)
+    events = decode_lines(spark.createDataFrame([(' [{"event_id":"a"},{"rating":3}] ',)], "value string"))
+    assert [(r["event_id"], r["rating"]) for r in events.collect()] == [("a", None), (None, 3)]
