@@ -1,7 +1,9 @@
 """Find benchmark items inside documents by MinHash containment.
 
 Items and documents become sets of five-word shingles over lower-case words
-of letters and digits.  Items are partitioned by set size.  Each partition
+of letters and digits; in scripts without spaces each character is a word.
+An item of fewer words counts as one shingle, its whole word sequence.  Items
+of five words or more are partitioned by set size.  Each partition
 has its own signature length and number of hits that a document needs, set
 so that an item contained to the threshold is missed with a probability of
 at most one in a million (never, if the signature is the whole set).
@@ -13,6 +15,7 @@ the documents are read once for each block, without a shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from math import ceil, comb
 
@@ -37,9 +40,23 @@ _TO_WORDS = bytes(
 _FILTER_BITS = 24
 
 
+# Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+# Shorter sequences of fewer than five words are common phrases: they only count as a whole document.
+SHORT_BYTES = 12
+
+
+def words_of(text: str | None) -> np.ndarray:
+    """The code of each word of a text, in order."""
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return word_codes(text.encode().translate(_TO_WORDS))
+
+
 def shingles(text: str | None) -> np.ndarray:
     """The codes of all shingles of a text, in order, repeats included."""
-    return run_codes(word_codes((text or "").encode().translate(_TO_WORDS)), SHINGLE_WORDS)
+    return run_codes(words_of(text), SHINGLE_WORDS)
 
 
 def needed_hits(signature: int, threshold: float) -> int:
@@ -59,8 +76,17 @@ class ItemIndex:
         self.threshold = threshold
         self.ids, self.sets, needed, codes, owners = [], [], [], [], []
         partitions: dict[int, tuple[int, int]] = {}
+        # Items of fewer words than a shingle, by number of words and code; some only match a whole document.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        self.phrases: dict[int, dict[int, list[int]]] = {}
         for item_id, text in items:
-            full = np.unique(shingles(text))
+            words = words_of(text)
+            if 0 < len(words) < SHINGLE_WORDS:
+                told = len(b"".join(text.encode().translate(_TO_WORDS).split())) >= SHORT_BYTES
+                of_length = (self.short if told else self.phrases).setdefault(len(words), {})
+                of_length.setdefault(int(run_codes(words, len(words))[0]), []).append(item_id)
+                continue
+            full = np.unique(run_codes(words, SHINGLE_WORDS))
             if not len(full):
                 continue
             if len(full) <= SIGNATURE:
@@ -89,7 +115,20 @@ class ItemIndex:
 
     def search(self, text: str | None, table: np.ndarray) -> list[tuple[int, int, int]]:
         """(item_id, shared shingles, all of the item's shingles) for each item in the text."""
-        found = shingles(text)
+        words = words_of(text)
+        return self._search_short(words) + self._search_sets(run_codes(words, SHINGLE_WORDS), table)
+
+    def _search_short(self, words: np.ndarray) -> list[tuple[int, int, int]]:
+        found = set()
+        for length, items in self.short.items():
+            runs = run_codes(words, length)
+            for code in np.intersect1d(runs, np.array(list(items), dtype=np.uint64)).tolist():
+                found.update(items[code])
+        if len(words) in self.phrases:
+            found.update(self.phrases[len(words)].get(int(run_codes(words, len(words))[0]), []))
+        return [(item_id, 1, 1) for item_id in sorted(found)]
+
+    def _search_sets(self, found: np.ndarray, table: np.ndarray) -> list[tuple[int, int, int]]:
         hits = np.unique(found[table[found & np.uint64((1 << _FILTER_BITS) - 1)]])
         first, last = np.searchsorted(self.codes, hits), np.searchsorted(self.codes, hits, side="right")
         hit_items = [self.owners[a:b] for a, b in zip(first, last) if a < b]
@@ -130,7 +169,9 @@ def find_leaks(
     """Pairs (doc_id, item_id) with the item's share of shingles in the document.
 
     Returns doc_id, item_id, n_shared, n_shingles and containment, which is
-    at least ``threshold``.  Texts of fewer than five words, null texts and
+    at least ``threshold``.  An item of fewer than five words is found where
+    its words stand in a row; if it has fewer than 12 letters and digits too,
+    only in documents that consist of it.  Null texts, texts without words and
     items without an id match nothing.  Repeated items count once; repeated
     document rows are reported each.
     """

@@ -164,3 +164,15 @@ def test_leaks_match_full_containment(spark):
         assert {r["doc_id"] for r in clean.collect()} == set(range(60)) - {d for d, _ in expected}
     assert decontaminate.find_leaks(spark, odd_documents(spark), items.limit(0)).count() == 0
     assert decontaminate.without_leaks(spark, odd_documents(spark), items).count() == 10
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    """Questions of few words are found where they stand; single short words only as a whole document."""
+    items = spark.createDataFrame(
+        [(1, "Who wrote Hamlet?"), (2, "日本の首都はどこですか"), (3, "Paris"), (4, "日本の首都と言語")], "item_id bigint, text string"
+    )
+    texts = ["Well: who wrote   HAMLET, then?", "質問。日本の首都はどこですか？答え", "She wrote Hamlet", "in Paris", "paris.", None, "!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(spark, docs, items).collect()}
+    assert found == {(0, 1), (1, 2), (4, 3)}
+    assert {r["doc_id"] for r in decontaminate.without_leaks(spark, docs, items).collect()} == {2, 3, 5, 6}
