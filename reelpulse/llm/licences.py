@@ -45,6 +45,11 @@ LICENCES = [
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("0bsd", "bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)"),
+    ("bsd", "bsd", r"bsd"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("lgpl", "lesser general", r"gnu lesser general public license"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("isc", "isc", r"isc"),
     ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v)?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?: (?:version |v)?2(?: 0)?)?"),
@@ -87,7 +92,11 @@ STATEMENTS = [
     (3, 0.90, r"licen[cs]e {name}(?: licen[cs]e)?"),
     (4, 0.80, r"(?:{name} licen[cs]e|{name}(?<=licen[cs]e))(?: agreement)?"),
     (5, 0.70, r"(?:subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
+    # Further licences of an SPDX expression; the match is the name alone, so that all of them stand.
+    (1, 1.00, r"spdx license identifier (?:\S+ ){1,20}?(?:or|and) ({name})"),
 ]
+# Names that say "licence" themselves need no statement around them.
+_NAMED = (4, 0.80, r"{name}(?: only| or later| or any later version)?")
 
 # Statements that name no licence: label, keyword, priority, confidence, pattern.
 NOTICES = [
@@ -100,7 +109,13 @@ NOTICES = [
 _GRANT = r"permission is hereby granted free of charge"
 _USE = r"permission to use copy modify and (?:or )?distribute this software"
 _FORMS = r"redistribution and use in source and binary forms"
-_GAP = rf"(?:(?! {_FORMS}).){{0,1500}}?"  # never reaches into the next text of this family
+
+
+def _after(opening: str, later: str) -> str:
+    """``later`` at any distance, but before ``opening`` occurs again; the first place counts."""
+    return rf"(?>(?:(?! {opening}).)*? {later})"
+
+
 _ENDORSE = r"endorse or promote products derived"
 _FREEDOM = r"the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public"
 _AS_PUBLISHED = r"general public license as published by the free software foundation (?:either )?version"
@@ -109,16 +124,16 @@ _AS_PUBLISHED = r"general public license as published by the free software found
 # Texts that share sentences are told apart by the longer match or the smaller priority.
 TEXTS = [
     ("mit", "hereby granted", 3, _GRANT),
-    ("mit-0", "hereby granted", 3, rf"{_GRANT} to any person obtaining a copy of this software .{{0,400}}? is furnished to do so the software is provided"),
+    ("mit-0", "hereby granted", 3, rf"{_GRANT} to any person obtaining a copy of this software{_after(_GRANT, 'is furnished to do so the software is provided')}"),
     ("bsl-1.0", "hereby granted", 3, rf"{_GRANT} to any person or organization obtaining a copy"),
     ("ofl-1.1", "hereby granted", 3, rf"{_GRANT} to any person obtaining a copy of the font software"),
     ("isc", "hereby granted", 3, rf"{_USE} for any purpose with or without fee is hereby granted provided that"),
     ("0bsd", "hereby granted", 3, rf"{_USE} for any purpose with or without fee is hereby granted the software is provided"),
     ("postgresql", "hereby granted", 3, rf"{_USE} and its documentation for any purpose without fee and without a written agreement is hereby granted"),
-    ("openssl", "source and binary forms", 1, rf"{_FORMS}{_GAP} by the openssl project{_GAP} {_ENDORSE}"),
-    ("apache-1.1", "source and binary forms", 1, rf"{_FORMS}{_GAP} by the apache software foundation{_GAP} {_ENDORSE}"),
-    ("bsd-4-clause", "source and binary forms", 2, rf"{_FORMS}{_GAP} all advertising materials{_GAP} {_ENDORSE}"),
-    ("bsd-3-clause", "source and binary forms", 3, rf"{_FORMS}{_GAP} {_ENDORSE}"),
+    ("openssl", "source and binary forms", 1, rf"{_FORMS}{_after(_FORMS, 'by the openssl project')}{_after(_FORMS, _ENDORSE)}"),
+    ("apache-1.1", "source and binary forms", 1, rf"{_FORMS}{_after(_FORMS, 'by the apache software foundation')}{_after(_FORMS, _ENDORSE)}"),
+    ("bsd-4-clause", "source and binary forms", 2, rf"{_FORMS}{_after(_FORMS, 'all advertising materials')}{_after(_FORMS, _ENDORSE)}"),
+    ("bsd-3-clause", "source and binary forms", 3, rf"{_FORMS}{_after(_FORMS, _ENDORSE)}"),
     ("bsd-2-clause", "source and binary forms", 4, _FORMS),
     ("apache-2.0", "hereby grants", 3, r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free"),
     ("mpl-2.0", "hereby grants", 3, r"each contributor hereby grants you a world wide royalty free non exclusive license"),
@@ -150,7 +165,7 @@ def signature_rules() -> list[Rule]:
     made = [
         Rule(label, keyword.encode(), priority, confidence, re.compile(rf"(?<= ){form.replace('{name}', name)}(?= )".encode()))
         for label, keyword, name in LICENCES
-        for priority, confidence, form in STATEMENTS
+        for priority, confidence, form in STATEMENTS + [_NAMED] * ("licen" in name)
     ]
     made += [Rule(t[0], t[1].encode(), t[2], _TEXT_CONFIDENCE, re.compile(rf"(?<= ){t[3]}(?= )".encode())) for t in TEXTS]
     made += [Rule(n[0], n[1].encode(), n[2], n[3], re.compile(rf"(?<= ){n[4]}(?= )".encode())) for n in NOTICES]
@@ -180,7 +195,7 @@ def detections(words: bytes, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
         if rule.keyword not in has:
             has[rule.keyword] = rule.keyword in words
         if has[rule.keyword]:
-            found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(words)]
+            found += [(*m.span(m.lastindex or 0), rule) for m in rule.pattern.finditer(words)]
     found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
     standing: list[tuple[int, int, Rule]] = []
     spans: dict[int, list[tuple[int, int]]] = defaultdict(list)  # what stands in each stretch of the text
