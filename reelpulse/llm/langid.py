@@ -21,6 +21,7 @@ TRAINING_DOCUMENTS = 3000
 MAX_CONTEXTS = 1 << 15
 UNDETERMINED = "und"
 
+# Letters, and other numerals such as fractions, which ``isalpha`` tells apart.
 _LETTER = re.compile(r"[^\W\d_]")
 # Only letters tell languages apart: all other ASCII bytes count as a space.
 _FOLDED = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -74,7 +75,10 @@ class ContextTrees:
             places = places[np.arange(size**order) % size ** max(0, order - 1)]
             contexts = [self._context(g, symbols, order) for g in grams]
             seen_often = np.bincount(np.concatenate(contexts), np.concatenate(numbers), minlength=size**order)
-            kept = np.sort(np.argsort(-seen_often, kind="stable")[:max_contexts])
+            # Every language has the same say in which contexts are kept, however much text it has.
+            shares = np.concatenate([n / max(1, n.sum()) for n in numbers])
+            say = np.bincount(np.concatenate(contexts), shares, minlength=size**order)
+            kept = np.sort(np.argsort(-say, kind="stable")[:max_contexts])
             kept = kept[seen_often[kept] > 1]
             own = np.full(size**order, -1, dtype=np.int64)
             own[kept] = np.arange(len(kept))
@@ -115,7 +119,7 @@ class ContextTrees:
 
         A text without a letter, or a null, is undetermined with score 0.
         """
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not self.languages or not any(c.group().isalpha() for c in _LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())

@@ -163,3 +163,27 @@ def test_quality_of_odd_documents(spark):
     found = quality.score_quality(spark, odd_documents(spark), labels).collect()
     assert len(found) == 10 and all(0 <= r["score"] <= 1 for r in found)
     assert quality.score_quality(spark, no_documents(spark), labels.limit(0)).count() == 0
+
+
+def test_statements_without_a_version_and_expressions():
+    rules = licences.signature_rules()
+    labels = lambda text: licences.scan_text(text, rules)["labels"]
+    assert labels("Licensed under the BSD License") == "bsd"
+    assert labels("licensed under LGPL") == "lgpl"
+    assert labels("SPDX-License-Identifier: MIT OR Apache-2.0") == "apache-2.0,mit"
+    assert labels("GNU General Public License version 2 or later") == "gpl,gpl-2.0"
+
+
+def test_sentences_of_a_licence_text_meet_at_any_distance():
+    rules = licences.signature_rules()
+    labels = lambda text: licences.scan_text(text, rules)["labels"]
+    forms, endorse = "Redistribution and use in source and binary forms", "endorse or promote products derived"
+    for filler in (10, 40_000):
+        assert labels(f"{forms} {'word ' * filler} {endorse} from it") == "bsd-3-clause"
+    # A new text of the family starts before the sentence comes.
+    assert labels(f"{forms} are permitted. {forms} with {endorse}") == "bsd-2-clause,bsd-3-clause"
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    trees = langid.ContextTrees({"en": (np.array([0x20202061, 0x20206162]), np.array([5, 5]))})
+    assert [trees.predict(t)[0] for t in ("½ ² Ⅷ 12", "½ a", "é")] == ["und", "en", "en"]
