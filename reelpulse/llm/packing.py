@@ -8,12 +8,13 @@ length names.  The plan's size depends on the sequence length alone.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = np.zeros(1, dtype="<u4").tobytes()
 
+# Tokenizers that lower-case, split with this pattern and drop white space can be asked word by word.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 # Latin text without white space, control or compatibility characters: lower-casing it and
-# cutting it with this pattern gives what the tokenizer's own normalizer and splitter give.
+# cutting it with this pattern gives what such a tokenizer's own normalizer and splitter give.
 _LATIN = re.compile(r"[!-~À-ɏ]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 # Byte-level vocabularies spell printable bytes as themselves and the others from U+0100 on.
@@ -45,14 +49,15 @@ def _packed(ids: list[int]) -> bytes:
 class WordIds(dict):
     """Token ids of single words, as little-endian 32-bit bytes.
 
-    The tokenizer drops white space and never joins across it, so a text's
-    ids are those of its words in turn.  The memo is emptied when full.
+    For tokenizers that drop white space and never join across it (see
+    ``works_by_word``), so that a text's ids are those of its words in turn.
+    The memo is emptied when full.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.tokenizer = tokenizer
+        self.model = tokenizer.model
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
@@ -79,6 +84,27 @@ class WordIds(dict):
         return ids
 
 
+def works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether ``WordIds`` gives the tokenizer's own ids, by the settings in its file."""
+    settings = json.loads(tokenizer.to_str())
+    normalizers = (settings["normalizer"] or {}).get("normalizers", [])
+    splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [n["type"] for n in normalizers] != _NORMALIZERS or [s["type"] for s in splitters] != ["Split", "ByteLevel"]:
+        return False
+    split, spelling = splitters
+    by_pattern = split["pattern"].get("Regex") == _SPLIT and split["behavior"] == "Removed" and split["invert"]
+    marked = all(token["content"].startswith("<|") for token in settings["added_tokens"])
+    return by_pattern and marked and not spelling["add_prefix_space"] and not spelling["use_regex"]
+
+
+def text_ids(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+    """A function from a text to its token ids as little-endian 32-bit numbers, for any tokenizer."""
+    if works_by_word(tokenizer):
+        words = WordIds(tokenizer)
+        return lambda text: b"".join(map(words.__getitem__, text.encode().split()))
+    return lambda text: _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def _cut(ids: bytes, longest: int) -> list[tuple[int, int, int]]:
     """(start, length, checksum) of each piece of at most ``longest`` tokens."""
     return [
@@ -96,14 +122,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int
     """
 
     docs = docs.select("doc_id", "text")
+    # Tasks get the tokenizer itself, so its file need not lie on every machine.
+    settings = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        ids_of = text_ids(Tokenizer.from_str(settings.value))
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1)):
-                text = text.as_py() or ""
-                ids = b"".join(map(words.__getitem__, text.encode().split())) + END_OF_DOCUMENT
+                ids = ids_of(text.as_py() or "") + END_OF_DOCUMENT
                 for piece, found in enumerate(_cut(ids, sequence_length)):
                     rows.append(row)
                     pieces.append((piece, *found))

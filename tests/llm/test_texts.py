@@ -28,12 +28,25 @@ def test_word_ids_equal_those_of_whole_texts(tokenizer_path):
         "tab\tnew\nline no-break ﬁne Ω Σίσυφος ΟΔΟΣ 中文 é <|endoftext|> <|x|>",
         "İstanbul ǅ ß ſ ŉ don'tll're \x1c\x85  ",
     ]
-    words, tokenizer = packing.WordIds(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    words = packing.WordIds(tokenizer)
     for text in texts:
         ids = b"".join(map(words.__getitem__, text.encode().split()))
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_any_tokenizer_gives_its_own_ids(spark, sf_tiny, file, by_word):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    tokenizer = Tokenizer.from_file(path)
+    assert packing.works_by_word(tokenizer) == by_word
+    docs = read_table(spark, sf_tiny, "documents")
+    found = packing.tokenized_pieces(docs, path, sequence_length=1 << 20).collect()
+    ids = lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    expected = {r["doc_id"]: zlib.crc32(np.array(ids(r["text"]), dtype="<u4").tobytes()) for r in docs.collect()}
+    assert {r["doc_id"]: r["ids_crc32"] for r in found} == expected
+
+
 def test_plan_fills_sequences_without_gaps():
     rng = random.Random(2)
     for length in (8, 50, 2048):
