@@ -8,13 +8,14 @@ viewer bias tables have one row per key, so hot titles or viewers only
 enlarge one side of an equi-join, which adaptive execution splits or
 broadcasts.
 
-Recommendations: each candidate title is scored by the number of high
-ratings (4 or 5) it is expected to draw, its training rating count times a
-shrunk share of high ratings.  Titles are ranked once over the whole
-catalogue with a distributed sort.  A viewer who rated ``d`` distinct titles
-needs at most the first ``10 + d`` ranks to find ten unrated ones, so the
-candidate rows grow with the ratings themselves, never with viewers times
-titles.
+Recommendations: a title's general score is the number of high ratings (4 or
+5) it is expected to draw, its training rating count times a shrunk share of
+high ratings.  For a viewer it is raised by the title's likeness to those the
+viewer rated high: the more people like both, the more.  Each title is alike to
+at most ten others, so a viewer's best titles are either among those or among
+the first of the general ranking, of which a viewer with ``d`` rated titles
+needs ``10 + d``.  The candidate rows therefore grow with the ratings
+themselves, never with viewers times titles.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelpulse.operators.similarity import similar_audiences
 from reelpulse.session import checkpoint_root
 
 HELD_OUT_SUFFIX = "7"
@@ -33,6 +35,7 @@ USER_SHRINK_GRID = (2.0, 5.0, 10.0, 25.0, 50.0)
 HIGH_RATING = 4
 LIST_LENGTH = 10
 SHARE_PRIOR = 5.0
+MIN_FANS = 5
 
 
 def usable_ratings(events: DataFrame) -> DataFrame:
@@ -161,16 +164,31 @@ def title_scores(train: DataFrame) -> DataFrame:
     return stats.select("movie_id", score.alias("score"))
 
 
+def likings(train: DataFrame) -> DataFrame:
+    """(user_id, movie_id, liking): titles liked by the people who like what the viewer rated high."""
+    liked = train.where(F.col("rating") >= HIGH_RATING).select("user_id", "movie_id").distinct()
+    alike = similar_audiences(liked, min_viewers=MIN_FANS).select("movie_id", "similar_movie_id", "similarity")
+    return (
+        liked.join(alike, "movie_id")
+        .groupBy("user_id", F.col("similar_movie_id").alias("movie_id"))
+        .agg(F.sum("similarity").alias("liking"))
+    )
+
+
 def recommendations(events: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Up to ``length`` unrated candidate titles per viewer with a training rating."""
+    checkpoint_root(events.sparkSession)
     ratings = usable_ratings(events)
-    train = ratings.where(~is_held_out())
+    train = ratings.where(~is_held_out()).checkpoint()
     ranked = global_rank(title_scores(train), F.desc("score"), F.asc("movie_id"))
     catalogue = ranked.agg(F.count(F.lit(1))).scalar()
     rated = train.select("user_id", "movie_id").distinct()
     need = rated.groupBy("user_id").agg(F.least(F.count(F.lit(1)) + length, catalogue).alias("need"))
     slots = need.select("user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("need"))).alias("rank"))
-    candidates = slots.join(ranked, "rank").join(rated, ["user_id", "movie_id"], "left_anti")
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
-    picked = candidates.withColumn("position", position).where(F.col("position") <= length)
-    return picked.select("user_id", F.col("position").cast("int").alias("rank"), "movie_id", "score")
+    general = slots.join(ranked, "rank").select("user_id", "movie_id", "score", F.lit(0.0).alias("liking"))
+    personal = likings(train).join(ranked, "movie_id").select("user_id", "movie_id", "score", "liking")
+    candidates = general.unionByName(personal).groupBy("user_id", "movie_id").agg((F.max("score") * (1 + F.sum("liking"))).alias("score"))
+    candidates = candidates.join(rated, ["user_id", "movie_id"], "left_anti")
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id"))
+    picked = candidates.withColumn("rank", position).where(F.col("rank") <= length)
+    return picked.select("user_id", "rank", "movie_id", "score")

@@ -27,10 +27,9 @@ ACTIVE_VIEWERS = 256
 _WORD = 64
 
 
-def audiences(events: DataFrame, min_viewers: int = MIN_VIEWERS) -> DataFrame:
-    """(movie_id, user_id, viewers): every viewer of each title that has at least ``min_viewers``."""
-    watched = events.where(is_view() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    watched = watched.select("movie_id", "user_id").distinct()
+def _with_sizes(viewers: DataFrame, min_viewers: int) -> DataFrame:
+    """(movie_id, user_id, viewers) of the titles that have at least ``min_viewers``."""
+    watched = viewers.where("user_id is not null and movie_id is not null").select("movie_id", "user_id").distinct()
     sizes = watched.groupBy("movie_id").agg(F.count("*").alias("viewers")).where(F.col("viewers") >= min_viewers)
     return watched.join(sizes, "movie_id")
 
@@ -47,16 +46,24 @@ def _best(pairs: DataFrame, length: int) -> DataFrame:
 
 def similar_titles(
     events: DataFrame, length: int = LIST_LENGTH, min_viewers: int = MIN_VIEWERS, active_viewers: int = ACTIVE_VIEWERS
+) -> DataFrame:
+    """``similar_audiences`` of the titles viewed in ``events``."""
+    return similar_audiences(events.where(is_view()), length, min_viewers, active_viewers)
+
+
+def similar_audiences(
+    viewers: DataFrame, length: int = LIST_LENGTH, min_viewers: int = MIN_VIEWERS, active_viewers: int = ACTIVE_VIEWERS
 ) -> DataFrame:
     """For every title the ``length`` titles whose audience is most like its own.
 
+    ``viewers`` has user_id and movie_id; repeated rows and nulls don't count.
     Similarity is exact: shared viewers over viewers of either title.  Of
     equally similar titles the smaller id comes first.  Titles under
     ``min_viewers`` viewers take no part, and one that shares no viewer with
     another is absent.
     """
-    checkpoint_root(events.sparkSession)
-    watched = audiences(events, min_viewers).checkpoint()
+    checkpoint_root(viewers.sparkSession)
+    watched = _with_sizes(viewers, min_viewers).checkpoint()
     by_activity = Window.orderBy("watched", "user_id")
     active = watched.groupBy("user_id").agg(F.count("*").alias("watched")).orderBy(F.desc("watched"), "user_id")
     # At most ``active_viewers`` rows; numbered from the least active, as their lists below are ordered.

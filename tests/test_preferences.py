@@ -59,6 +59,21 @@ def test_recommendations_are_valid_and_beat_top_means(spark, request, folder):
     assert hits >= base_hits
 
 
+def test_own_ratings_change_what_is_recommended(spark):
+    # Made-up ratings: two circles of viewers who like different titles, and a title that most people know.
+    circles = {user: range(10, 20) if user % 2 else range(20, 30) for user in range(40)}
+    rows = [(f"e{u}-{m}x", u, m, 5) for u, titles in circles.items() for m in titles if (u // 2 + m) % 10]
+    rows += [(f"p{u}x", u, 1, 4) for u in range(30)] + [("n1x", 100, 10, 5), ("n2x", 101, 20, 5), ("n3x", 102, 10, 1)]
+    events = spark.createDataFrame(rows, "event_id string, user_id int, movie_id int, rating int")
+    lists = {}
+    for r in recommend.recommendations(events, length=8).collect():
+        lists.setdefault(r["user_id"], set()).add(r["movie_id"])
+    assert len(lists[100]) == len(lists[101]) == 8
+    assert lists[100] - {1} <= set(range(11, 20))
+    assert lists[101] - {1} <= set(range(21, 30))
+    assert lists[102] not in (lists[100], lists[101])  # a low rating is no liking
+
+
 def test_global_rank_is_dense_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"))
     ranked = recommend.global_rank(df, F.desc("v")).toPandas().sort_values("rank")
