@@ -110,6 +110,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     places = lines.select("line_hash", "doc_id", "key", "number")
     firsts = places.groupBy("line_hash").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     firsts = firsts.join(near.withColumn("near", F.lit(True)), "line_hash", "left").where("times > 1 or near")
+    # Stored, it is a join side of its own, so that Spark can split the places of a line that is everywhere.
+    firsts = stored(firsts, "repeated-lines")
     gone = places.join(firsts, "line_hash").where(F.col("near") | (place > F.col("first")))
     return gone.groupBy("key").agg(F.collect_set("number").alias("gone"))
 
