@@ -104,8 +104,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     long_lines = lines.where(is_long)
     alike = _matched(long_lines, 2).select("line_hash").distinct()
     place = F.struct("doc_id", "key", "number")
-    candidates = long_lines.join(alike, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"), F.min(place).alias("first"))
-    near = _near_earlier(stored(candidates, "similar-lines"))
+    # Each line once before the join: the copies of a common one are merged where they are read.
+    different = long_lines.groupBy("line_hash").agg(F.first("line").alias("line"), F.min(place).alias("first"))
+    near = _near_earlier(stored(different.join(alike, "line_hash"), "similar-lines"))
 
     places = lines.select("line_hash", "doc_id", "key", "number")
     firsts = places.groupBy("line_hash").agg(F.min(place).alias("first"), F.count("*").alias("times"))
