@@ -12,10 +12,11 @@ Recommendations: a title's general score is the number of high ratings (4 or
 5) it is expected to draw, its training rating count times a shrunk share of
 high ratings.  For a viewer it is raised by the title's likeness to those the
 viewer rated high: the more people like both, the more.  Each title is alike to
-at most ten others, so a viewer's best titles are either among those or among
-the first of the general ranking, of which a viewer with ``d`` rated titles
-needs ``10 + d``.  The candidate rows therefore grow with the ratings
-themselves, never with viewers times titles.
+at most ten others, so a viewer's best titles are either among those or the
+first ten of the general ranking that the viewer has not rated.  The candidate
+rows therefore grow with the ratings themselves, never with viewers times
+titles.  They are dealt out by viewer to as many tasks as the ratings need, so
+a task holds about as many rows whatever the size of the history.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ HIGH_RATING = 4
 LIST_LENGTH = 10
 SHARE_PRIOR = 5.0
 MIN_FANS = 5
+# Ratings whose viewers one task makes lists for.
+TASK_RATINGS = 50_000
+# First titles of the general ranking, which nearly every viewer needs.
+HEAD_TITLES = 10_000
 
 
 def usable_ratings(events: DataFrame) -> DataFrame:
@@ -164,15 +169,29 @@ def title_scores(train: DataFrame) -> DataFrame:
     return stats.select("movie_id", score.alias("score"))
 
 
-def likings(train: DataFrame) -> DataFrame:
-    """(user_id, movie_id, liking): titles liked by the people who like what the viewer rated high."""
+def likings(train: DataFrame, scores: DataFrame) -> DataFrame:
+    """(user_id, movie_id, score, liking): titles liked by the people who like what the viewer rated high.
+
+    A title has a row for each title it is alike to; their sum is the viewer's liking.
+    """
     liked = train.where(F.col("rating") >= HIGH_RATING).select("user_id", "movie_id").distinct()
-    alike = similar_audiences(liked, min_viewers=MIN_FANS).select("movie_id", "similar_movie_id", "similarity")
-    return (
-        liked.join(alike, "movie_id")
-        .groupBy("user_id", F.col("similar_movie_id").alias("movie_id"))
-        .agg(F.sum("similarity").alias("liking"))
-    )
+    alike = similar_audiences(liked, min_viewers=MIN_FANS)
+    scores = scores.select(F.col("movie_id").alias("similar_movie_id"), "score")
+    alike = alike.join(scores, "similar_movie_id").select("movie_id", "similar_movie_id", "score", F.col("similarity").alias("liking"))
+    return liked.join(alike, "movie_id").select("user_id", F.col("similar_movie_id").alias("movie_id"), "score", "liking")
+
+
+def first_unrated(rated: DataFrame, length: int) -> DataFrame:
+    """(user_id, rank): the first ``length`` ranks that are not among a viewer's rows in ``rated``.
+
+    Before the i-th rated title of a viewer, at rank r, stand r - i unrated
+    ones.  The k-th unrated title therefore comes after k - 1 unrated titles
+    and all rated ones that have fewer than k before them.
+    """
+    own = Window.partitionBy("user_id").orderBy("rank")
+    before = rated.select("user_id", (F.col("rank") - F.row_number().over(own)).alias("unrated_before"))
+    ranks = [F.count_if(F.col("unrated_before") < k) + k for k in range(1, length + 1)]
+    return before.groupBy("user_id").agg(F.array(*ranks).alias("ranks")).select("user_id", F.explode("ranks").alias("rank"))
 
 
 def recommendations(events: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -180,15 +199,23 @@ def recommendations(events: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     checkpoint_root(events.sparkSession)
     ratings = usable_ratings(events)
     train = ratings.where(~is_held_out()).checkpoint()
-    ranked = global_rank(title_scores(train), F.desc("score"), F.asc("movie_id"))
-    catalogue = ranked.agg(F.count(F.lit(1))).scalar()
-    rated = train.select("user_id", "movie_id").distinct()
-    need = rated.groupBy("user_id").agg(F.least(F.count(F.lit(1)) + length, catalogue).alias("need"))
-    slots = need.select("user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("need"))).alias("rank"))
-    general = slots.join(ranked, "rank").select("user_id", "movie_id", "score", F.lit(0.0).alias("liking"))
-    personal = likings(train).join(ranked, "movie_id").select("user_id", "movie_id", "score", "liking")
-    candidates = general.unionByName(personal).groupBy("user_id", "movie_id").agg((F.max("score") * (1 + F.sum("liking"))).alias("score"))
-    candidates = candidates.join(rated, ["user_id", "movie_id"], "left_anti")
+    tasks = 1 + train.count() // TASK_RATINGS
+    ranked = global_rank(title_scores(train), F.desc("score"), F.asc("movie_id")).select("movie_id", "score", "rank").checkpoint()
+    rated = train.select("user_id", "movie_id").distinct().join(ranked, "movie_id").select("user_id", "movie_id", "rank")
+    places = first_unrated(rated.repartition(tasks, "user_id"), length)
+    # Most viewers need the same few titles, which would gather in one task of an ordinary join.
+    in_head = F.col("rank") <= HEAD_TITLES
+    general = places.where(in_head).join(F.broadcast(ranked.where(in_head)), "rank")
+    general = general.unionByName(places.where(~in_head).join(ranked.where(~in_head), "rank"))
+    candidates = (
+        general.select("user_id", "movie_id", "score", F.lit(0.0).alias("liking"), F.lit(False).alias("rated"))
+        .unionByName(likings(train, ranked).withColumn("rated", F.lit(False)))
+        .unionByName(rated.select("user_id", "movie_id", F.lit(0.0).alias("score"), F.lit(0.0).alias("liking"), F.lit(True).alias("rated")))
+        .repartition(tasks, "user_id")
+        .groupBy("user_id", "movie_id")
+        .agg((F.max("score") * (1 + F.sum("liking"))).alias("score"), F.max("rated").alias("rated"))
+        .where(~F.col("rated"))
+    )
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id"))
     picked = candidates.withColumn("rank", position).where(F.col("rank") <= length)
     return picked.select("user_id", "rank", "movie_id", "score")

@@ -24,6 +24,10 @@ from reelpulse.session import checkpoint_root
 MIN_VIEWERS = 11
 LIST_LENGTH = 10
 ACTIVE_VIEWERS = 256
+# Pairs of titles that one task counts.
+TASK_PAIRS = 1_000_000
+# Parts into which the titles of an active viewer are cut.
+SLICES = 16
 _WORD = 64
 
 
@@ -44,6 +48,16 @@ def _best(pairs: DataFrame, length: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= length)
 
 
+def _is_first_shared(words: range) -> Column:
+    """Whether no viewer before ``bit`` is in the lists of both titles."""
+    first = F.lit(True)
+    for w in words:
+        before = F.when(F.floor(F.col("bit") / _WORD) == w, F.expr(f"~shiftleft(-1L, bit % {_WORD})"))
+        before = before.when(F.floor(F.col("bit") / _WORD) > w, F.lit(-1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        first &= F.col(f"w{w}").bitwiseAND(F.col(f"other_w{w}")).bitwiseAND(before) == 0
+    return first
+
+
 def similar_titles(
     events: DataFrame, length: int = LIST_LENGTH, min_viewers: int = MIN_VIEWERS, active_viewers: int = ACTIVE_VIEWERS
 ) -> DataFrame:
@@ -78,6 +92,9 @@ def similar_audiences(
     others = titles.select(*[F.col(c).alias("similar_movie_id" if c == "movie_id" else f"other_{c}") for c in titles.columns])
 
     usual = watched.join(F.broadcast(active), "user_id", "left_anti").select("user_id", "movie_id")
+    # A few megabytes of viewers can make millions of pairs, so the pairs decide on the number of tasks.
+    pairs = usual.groupBy("user_id").agg(F.count("*").alias("n")).agg(F.sum(F.expr("n * (n - 1) / 2"))).first()[0]
+    usual = usual.repartition(1 + int((pairs or 0) // TASK_PAIRS), "user_id")
     partners = usual.withColumnRenamed("movie_id", "similar_movie_id")
     counted = usual.join(partners, "user_id").where("movie_id < similar_movie_id")
     counted = counted.groupBy("movie_id", "similar_movie_id").agg(F.count("*").alias("counted")).checkpoint()
@@ -96,9 +113,14 @@ def similar_audiences(
     place = F.row_number().over(Window.partitionBy("movie_id").orderBy("bit"))
     early = among_active.select("movie_id", "bit", place.alias("place")).join(needs, "movie_id").where("place <= active - needed + 1")
     partners = among_active.select(F.col("movie_id").alias("similar_movie_id"), "bit").join(others, "similar_movie_id")
-    close = early.join(partners, "bit").where("movie_id <> similar_movie_id").withColumn("shared_viewers", in_common.cast("bigint"))
+    # Both sides are small, but not what they make, least of all for a viewer of the whole catalogue.
+    early = early.withColumn("slice", F.pmod(F.hash("movie_id"), F.lit(SLICES))).repartition(active_viewers, "bit", "slice")
+    partners = partners.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))).repartition(active_viewers, "bit", "slice")
+    # Early viewers are the first of a title's list, so the first viewer that a pair shares is among them: it stands for the pair.
+    close = early.join(partners, ["bit", "slice"]).where("movie_id <> similar_movie_id").where(_is_first_shared(words))
+    close = close.withColumn("shared_viewers", in_common.cast("bigint"))
     close = close.withColumn("similarity", _similarity(F.col("shared_viewers"))).where("similarity >= least")
-    # A pair that other viewers share too is among the counted ones, with its full number.
-    close = close.select("movie_id", "similar_movie_id", "shared_viewers", "similarity").distinct()
-    close = close.join(counted, ["movie_id", "similar_movie_id"], "left_anti")
+    close = close.select("movie_id", "similar_movie_id", "shared_viewers", "similarity")
+    # A pair that other viewers share too was ranked above with its full number. At most ``length`` of those were found.
+    close = _best(close, 2 * length).drop("rank").join(found, ["movie_id", "similar_movie_id"], "left_anti")
     return _best(found.unionByName(close), length).select("movie_id", "rank", "similar_movie_id", "shared_viewers", "similarity")

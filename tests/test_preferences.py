@@ -79,3 +79,19 @@ def test_global_rank_is_dense_across_partitions(spark):
     ranked = recommend.global_rank(df, F.desc("v")).toPandas().sort_values("rank")
     assert list(ranked["rank"]) == list(range(1, 5001))
     assert list(ranked.v) == sorted(ranked.v, reverse=True)
+
+
+def test_first_unrated_ranks(spark):
+    rated = {1: [1, 2, 5], 2: [3], 3: [9], 4: [1, 2, 3, 4, 5, 6]}
+    rows = spark.createDataFrame([(u, r) for u, ranks in rated.items() for r in ranks], "user_id int, rank bigint")
+    got = {(r["user_id"], r["rank"]) for r in recommend.first_unrated(rows, 4).collect()}
+    assert got == {(u, r) for u, ranks in rated.items() for r in [n for n in range(1, 20) if n not in ranks][:4]}
+
+
+def test_more_ratings_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "TASK_RATINGS", 100, raising=False)
+    rows = [(f"e{u}-{m}x", u, (u * 7 + m * m) % 90, 1 + (u + m) % 5) for u in range(100) for m in range(10)]
+    events = spark.createDataFrame(rows, "event_id string, user_id int, movie_id int, rating int")
+    recs = recommend.recommendations(events)
+    assert recs.rdd.getNumPartitions() >= 10
+    assert recs.count() == 1000
