@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +15,7 @@ from reelpulse.schema import table_schema
 from reelpulse.session import scratch_path
 from reelpulse.sources.files import Generations, child_names
 from reelpulse.sources.serving import ServingStore
-from reelpulse.sources.updatelog import UpdateLog
+from reelpulse.sources.updatelog import UpdateLog, batch_files
 from tests.helpers import as_multiset, duckdb_over
 
 SCHEMA = table_schema("stream_movie_views")
@@ -69,6 +73,35 @@ def test_compaction_keeps_current_rows_and_the_stream_goes_on(spark, log):
     assert log.read().where("batch_id = 11").count() == 1
 
 
+def test_first_load_makes_one_file_for_each_batch(spark, log):
+    rows = batch(spark, 7, [(0, 1, 1), (0, 1, 1), (1, None, 2)]).unionByName(batch(spark, 1200, [(2000, 2, 3)]))
+    log.append_all(rows.repartition(2, "batch_id"), may_repeat=False)
+    # Nothing besides, such as checksum files: making files is what a load of many batches spends its time on.
+    made = sorted(f.parent.relative_to(log.path).as_posix() for f in Path(log.path, "log").rglob("*") if f.is_file())
+    assert made == ["log/segment=0/batch_id=7", "log/segment=1/batch_id=1200"]
+    assert content(log.read()) == content(rows)
+
+
+def test_repeated_task_replaces_its_files(tmp_path):
+    store = batch_files(str(tmp_path))
+    tables = [pa.record_batch({"batch_id": ids, "n": ids}) for ids in ([1, 1, 2], [2, 2, 3])]
+    for _ in range(2):
+        assert list(store(tables)) == []
+    files = sorted(f for f in tmp_path.rglob("*") if f.is_file())
+    assert [pq.ParquetFile(f).read().column("n").to_pylist() for f in files] == [[1, 1], [2, 2, 2], [3]]
+
+
+def test_many_batch_folders_are_read_without_a_search_for_partitions(spark, log):
+    log.append_all(batch(spark, 3, [(0, 1, 1)]).unionByName(batch(spark, 4, [(0, 1, 2)])))
+    plan = log.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert "segment#" not in plan and content(log.read().select("batch_id")) == content(spark.range(3, 5))
+    # The stream may be replacing the newest batch, so a compaction leaves its files alone. This content is made up for the test.
+    for stored in Path(log.path, "log/segment=0/batch_id=4").glob("*.parquet"):
+        stored.write_bytes(b"not complete yet")
+        stored.with_name(f".{stored.name}.crc").unlink()
+    assert log.compact(keep=1)
+
+
 def test_failed_compaction_changes_nothing(spark, log):
     for i in range(4):
         log.append_all(batch(spark, i, [(0, 1, i + 1)]))
